@@ -14,8 +14,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +48,19 @@ def keyed_fold(df: DataFrame, key: str, order: str, step: Callable[[object, dict
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], time: str, size_s: int, slide_s: int | None,
-                 fn: Callable[[tuple, tuple, pd.DataFrame], pd.DataFrame], out_schema: str) -> DataFrame:
+                 fn: Callable[[tuple, tuple, dict[str, np.ndarray]], Iterable[tuple]], out_schema: str) -> DataFrame:
     """Call ``fn(key, (start, end), rows)`` once per key and epoch-aligned time window with rows.
 
     ``time`` is a timestamp column; windows are ``[start, start + size_s)``
     every ``slide_s`` seconds (tumbling when ``slide_s`` is None), so each row
     is in ``size_s / slide_s`` windows. Empty windows are not called.
+    ``rows`` maps each input column to a numpy array of the window's rows in
+    arrival order; ``fn`` returns output tuples matching ``out_schema``.
+
+    Rows are hash-partitioned by (key, window) and sorted, so a window's rows
+    are contiguous; each Arrow batch is cut at window boundaries with one
+    vectorised comparison, and a window cut by the batch end is carried into
+    the next batch. A window holds at most ``size_s`` seconds of one key.
     """
     slide = slide_s or size_s
     us = F.unix_micros(F.col(time))
@@ -60,16 +68,34 @@ def window_apply(df: DataFrame, keys: Sequence[str], time: str, size_s: int, sli
     first_start = last_start - F.lit((size_s // slide - 1) * slide * 1_000_000)
     starts = F.sequence(first_start, last_start, F.lit(slide * 1_000_000))
     tagged = df.withColumn("_ws", F.explode(starts)).filter(F.col("_ws") + size_s * 1_000_000 > us)
-    tagged = tagged.withColumn("window_start", F.timestamp_micros("_ws")).withColumn(
-        "window_end", F.timestamp_micros(F.col("_ws") + size_s * 1_000_000)).drop("_ws")
-    group = [*keys, "window_start", "window_end"]
+    group = [*keys, "_ws"]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Rows of one window are contiguous after this; each Arrow batch is split
-    # into its windows with pandas, and a window cut by the batch boundary is
-    # carried into the next batch. One Python call per batch, not per window.
     staged = tagged.repartition(n, *group).sortWithinPartitions(*group)
-    nk = len(keys)
     cols = _columns(out_schema)
+    width = size_s * 1_000_000
+    data_cols = [c for c in df.columns]
+
+    def windows_of(pdf: pd.DataFrame):
+        """Yield (key, bounds, rows) for every window of a sorted batch."""
+        m = len(pdf)
+        change = np.zeros(m, dtype=bool)
+        change[0] = True
+        for g in group:
+            a = pdf[g].to_numpy()
+            change[1:] |= a[1:] != a[:-1]
+        starts_at = np.flatnonzero(change)
+        ends_at = np.append(starts_at[1:], m)
+        arrays = {c: pdf[c].to_numpy() for c in data_cols}
+        key_arrays = [pdf[k].to_numpy() for k in keys]
+        ws = pdf["_ws"].to_numpy()
+        bounds_of: dict[int, tuple] = {}
+        for a, b in zip(starts_at.tolist(), ends_at.tolist()):
+            key = tuple(k[a] for k in key_arrays)
+            w = int(ws[a])
+            bounds = bounds_of.get(w)
+            if bounds is None:
+                bounds = bounds_of[w] = (pd.Timestamp(w, unit="us"), pd.Timestamp(w + width, unit="us"))
+            yield key, bounds, {c: v[a:b] for c, v in arrays.items()}
 
     def run(batches):
         carry = None
@@ -78,14 +104,19 @@ def window_apply(df: DataFrame, keys: Sequence[str], time: str, size_s: int, sli
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf[group].iloc[-1]
-            tail = (pdf[group] == last).all(axis=1)
-            done, carry = pdf[~tail], pdf[tail]
-            outs = [fn(k[:nk], k[nk:], g.reset_index(drop=True)) for k, g in done.groupby(group, sort=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)[cols]
+            out = []
+            last_row = pdf[group].iloc[-1]
+            tail = (pdf[group] == last_row).all(axis=1).to_numpy()
+            done, carry = pdf[~tail].reset_index(drop=True), pdf[tail].reset_index(drop=True)
+            if len(done):
+                for key, bounds, rows in windows_of(done):
+                    out.extend(fn(key, bounds, rows))
+            if out:
+                yield pd.DataFrame.from_records(out, columns=cols)
         if carry is not None and len(carry):
-            k = tuple(carry[group].iloc[0])
-            yield fn(k[:nk], k[nk:], carry.reset_index(drop=True))[cols]
+            out = []
+            for key, bounds, rows in windows_of(carry):
+                out.extend(fn(key, bounds, rows))
+            yield pd.DataFrame.from_records(out, columns=cols)
 
     return staged.mapInPandas(run, out_schema)

@@ -520,3 +520,19 @@ SELECT "offset", sensor_id,
   min({VALID}) OVER (PARTITION BY sensor_id ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temp
 FROM ({READING_LINE_INGEST_SQL})
 """
+
+
+READING_LINE_REJECTS_SQL = f"""
+SELECT "offset", line, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+
+def late_rows_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor: readings the 15 s / 3 s event-time window drops as late, and the largest lag."""
+    late = windows.late_rows(readings(spark, base_dir))
+    return late.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_late"), F.max("lag_s").alias("max_lag_s"))
+
+
+LATE_ROWS_PER_SENSOR_SQL = f"""
+SELECT sensor_id, count(*) AS n_late, max(lag_s) AS max_lag_s FROM ({LATE_ROW_REPORT_SQL}) GROUP BY sensor_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import udf
@@ -31,15 +31,13 @@ def keyed_fold(spark: SparkSession, base_dir: str) -> DataFrame:
                           "seq long, sensor_id string, prev_temp double, temp double")
 
 
-def window_summary(key: tuple, bounds: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(key: tuple, bounds: tuple, rows: dict) -> list[tuple]:
     """A window function: the key, the bounds and a summary of all rows of the window."""
     temps = rows["temp"].astype("float64")
-    valid = temps[temps.notna()]
-    return pd.DataFrame({
-        "sensor_id": [key[0]], "window_start": [bounds[0]], "window_end": [bounds[1]],
-        "n_rows": [len(rows)], "sum_temp": [float(valid.sum()) if len(valid) else None],
-        "first_seq": [int(rows["seq"].min())], "last_seq": [int(rows["seq"].max())],
-    })
+    valid = temps[~np.isnan(temps)]
+    seqs = rows["seq"]
+    return [(key[0], bounds[0], bounds[1], len(seqs), float(valid.sum()) if len(valid) else None,
+             int(seqs.min()), int(seqs.max()))]
 
 
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ CASES = [
     (sensors.reading_line_ingest, sensors.READING_LINE_INGEST_SQL),
     (sensors.ingest_reject_summary, sensors.INGEST_REJECT_SUMMARY_SQL),
     (sensors.running_min_from_lines, sensors.RUNNING_MIN_FROM_LINES_SQL),
+    (sensors.reading_line_rejects, sensors.READING_LINE_REJECTS_SQL),
+    (sensors.late_rows_per_sensor, sensors.LATE_ROWS_PER_SENSOR_SQL),
     (scores.filter_scores, scores.FILTER_SCORES_SQL),
     (scores.best_score_so_far, scores.BEST_SCORE_SO_FAR_SQL),
     (scores.class_course_leaderboard, scores.CLASS_COURSE_LEADERBOARD_SQL),
