@@ -2,6 +2,7 @@
 
 from eventide.functions.columns import (
     EXACT_SUM_TYPE,
+    bounded_exact_sum,
     exact_sum,
     grade_route,
     has_referee,

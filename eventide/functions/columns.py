@@ -30,6 +30,18 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(valid_number(c).cast(EXACT_SUM_TYPE))
 
 
+# Sums over bounded groups (a time window, a block of rows) are exact in
+# integer millionths held in a 64-bit long: cheaper than decimals, and a
+# bounded group cannot overflow. Unbounded totals use ``exact_sum``.
+MICRO = 1_000_000
+
+
+def bounded_exact_sum(c: Column | str) -> Column:
+    """Aggregate: exact sum of the valid values of a bounded group, as a double (null if none)."""
+    units = F.round(valid_number(c) * F.lit(float(MICRO))).cast("long")
+    return (F.sum(units) / F.lit(float(MICRO))).cast("double")
+
+
 def to_double(c: Column | str) -> Column:
     return _col(c).cast("double")
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EXACT_SUM_TYPE, valid_number
+from eventide.functions.columns import EXACT_SUM_TYPE, bounded_exact_sum, valid_number
 from eventide.operators import scan
 
 
@@ -79,16 +79,36 @@ def time_window(df: DataFrame, time: Column, size: str, slide: str | None, keys:
     """Group by keys and epoch-aligned time windows (tumbling, or sliding when ``slide`` is set).
 
     ``aggs`` maps output names to aggregate expressions. A sliding window puts
-    each row in ``size / slide`` windows; empty windows give no row.
+    each row in ``size / slide`` windows; empty windows give no row. Windows
+    are keyed by their start in microseconds (a long), which hashes and
+    compares faster than Spark's window struct; the bounds are timestamps in
+    the output. Streams use ``F.window`` so that watermarks apply.
     """
-    w = F.window(time, size, slide) if slide else F.window(time, size)
-    return df.groupBy(*keys, w.alias("_w")).agg(*[a.alias(n) for n, a in aggs.items()]).select(
-        *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *aggs.keys()
+    size_us = _micros(size)
+    slide_us = _micros(slide) if slide else size_us
+    us = F.unix_micros(time)
+    last = F.floor(us / slide_us) * slide_us
+    if slide_us == size_us:
+        start = last.cast("long")
+    else:
+        first = last - F.lit((size_us // slide_us - 1) * slide_us)
+        start = F.explode(F.sequence(first.cast("long"), last.cast("long"), F.lit(slide_us)))
+    tagged = df.select("*", start.alias("_ws")).filter(F.col("_ws") + size_us > us)
+    return tagged.groupBy(*keys, "_ws").agg(*[a.alias(n) for n, a in aggs.items()]).select(
+        *keys, F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + size_us).alias("window_end"), *aggs.keys()
     )
 
 
+def _micros(duration: str) -> int:
+    n, unit = duration.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
+             "day": 86400, "days": 86400}[unit.lower()]
+    return int(n) * scale * 1_000_000
+
+
 def exact_sum_of(value: str) -> Column:
-    """Exact sum of the valid values as a double (null if none)."""
+    """Exact sum of the valid values as a double (null if none), for unbounded groups."""
     return F.sum(valid_number(value).cast(EXACT_SUM_TYPE)).cast("double")
 
 
@@ -118,7 +138,7 @@ def count_tumbling(df: DataFrame, key: str = "sensor_id", order: str = "seq", va
             F.count(F.lit(1)).alias("_n"),
             F.min(order).alias(f"first_{order}"),
             F.max(order).alias(f"last_{order}"),
-            exact_sum_of(value).alias(f"sum_{value}"),
+            bounded_exact_sum(value).alias(f"sum_{value}"),
         )
         .filter(F.col("_n") == n)
         .drop("_n")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import exact_sum, valid_number
+from eventide.functions.columns import bounded_exact_sum, exact_sum, valid_number
 from eventide.operators import alerts, dedupe, ingest, joins, rolling, routing, windows
 from eventide.tables import read_table
 
@@ -364,7 +364,7 @@ def tumbling_ingest_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and 10 s tumbling window of arrival time: temperature sum and rows."""
     r = readings(spark, base_dir)
     return windows.time_window(r, F.col("ingest_ts"), "10 seconds", None, ["sensor_id"], {
-        "sum_temp": windows.exact_sum_of("temp"), "n_rows": F.count(F.lit(1))})
+        "sum_temp": bounded_exact_sum("temp"), "n_rows": F.count(F.lit(1))})
 
 
 US = "epoch_us(ingest_ts)"
@@ -395,7 +395,7 @@ FROM ({SLIDES_SQL}) GROUP BY sensor_id, ws
 
 def processing_time_sliding_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, 10 s windows of arrival time every 2 s: temperature sum and rows."""
-    return _sliding(readings(spark, base_dir), {"sum_temp": windows.exact_sum_of("temp"), "n_rows": F.count(F.lit(1))})
+    return _sliding(readings(spark, base_dir), {"sum_temp": bounded_exact_sum("temp"), "n_rows": F.count(F.lit(1))})
 
 
 PROCESSING_TIME_SLIDING_SUM_SQL = _sliding_sql(f"sum(({VALID}){EXACT})::DOUBLE AS sum_temp, count(*) AS n_rows")
@@ -412,7 +412,7 @@ WINDOW_MAX_SQL = _sliding_sql(f"max({VALID}) AS max_temp, arg_min(ts, seq) AS fi
 
 def window_sum_last(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, sliding 10 s / 2 s windows of arrival time: temperature sum, last arrival's ts."""
-    return _sliding(readings(spark, base_dir), {"sum_temp": windows.exact_sum_of("temp"), "last_ts": F.max_by("ts", "seq")})
+    return _sliding(readings(spark, base_dir), {"sum_temp": bounded_exact_sum("temp"), "last_ts": F.max_by("ts", "seq")})
 
 
 WINDOW_SUM_LAST_SQL = _sliding_sql(f"sum(({VALID}){EXACT})::DOUBLE AS sum_temp, arg_max(ts, seq) AS last_ts")

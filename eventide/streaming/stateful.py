@@ -27,17 +27,21 @@ def _ordered_rows(pdfs: Iterator[pd.DataFrame], order: list[str], last: tuple |
 
 
 def jump_alerts_stream(stream: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temp",
-                       threshold: float = 5.0) -> DataFrame:
+                       threshold: float = 5.0, time_col: str | None = None, ttl_seconds: float | None = None
+                       ) -> DataFrame:
     """Streaming jump alerts: the previous reading of each key is kept in state across micro-batches.
 
     Output rows are the same as the batch ``jump_alerts`` whatever the
     micro-batch cuts, provided each key's rows arrive in rising ``order``.
+    With ``time_col`` and ``ttl_seconds`` the remembered reading expires once
+    ``time_col`` has advanced by the TTL or more (the batch ``jump_alerts_ttl``).
     """
     out_schema = f"{order} long, {key} string, prev_{value} double, {value} double"
-    state_schema = "last_order long, prev double"
+    state_schema = "last_order long, prev double, prev_time timestamp"
+    ttl = None if ttl_seconds is None else pd.Timedelta(seconds=ttl_seconds)
 
     def fold(k, pdfs, state: GroupState):
-        last, prev = (state.get if state.exists else (None, None))
+        last, prev, prev_time = (state.get if state.exists else (None, None, None))
         rows = _ordered_rows(pdfs, [order], None if last is None else (last,))
         if rows.empty:
             return
@@ -48,15 +52,71 @@ def jump_alerts_stream(stream: DataFrame, key: str = "sensor_id", order: str = "
         fire = prevs.notna() & vals.notna() & ((vals - prevs).abs() > threshold)
         if last is None:
             fire.iloc[0] = False
+        if ttl is not None:
+            times = pd.to_datetime(rows[time_col])
+            prev_times = times.shift(1)
+            if last is not None:
+                prev_times.iloc[0] = pd.NaT if prev_time is None else pd.Timestamp(prev_time)
+            fire &= (times - prev_times) < ttl
         out = pd.DataFrame({order: rows[order][fire], key: k[0], f"prev_{value}": prevs[fire], value: vals[fire]})
         tail = vals.iloc[-1]
-        state.update((int(rows[order].iloc[-1]), None if pd.isna(tail) else float(tail)))
+        tail_time = None if ttl is None else pd.Timestamp(rows[time_col].iloc[-1]).to_pydatetime()
+        state.update((int(rows[order].iloc[-1]), None if pd.isna(tail) else float(tail), tail_time))
         yield out
 
     return stream.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
                                                      GroupStateTimeout.NoTimeout)
 
 
+def idle_alerts_stream(stream: DataFrame, key: str = "sensor_id", order: str = "seq", time_col: str = "ingest_ts",
+                       timeout_seconds: int = 60, delay: str = "10 seconds") -> DataFrame:
+    """Alert when a key sends nothing for more than ``timeout_seconds`` of ``time_col`` after a row.
+
+    Each row resets the key's timer. A gap seen inside the data alerts at
+    once; otherwise an event-time timer fires when the watermark (the greatest
+    ``time_col`` seen minus ``delay``) passes the last row's time plus the
+    timeout, and the key's state is then dropped.
+    """
+    out_schema = f"{order} long, {key} string, last_{time_col} timestamp, alert_at timestamp"
+    state_schema = "last_order long, last_time timestamp"
+    gap = pd.Timedelta(seconds=timeout_seconds)
+
+    def alert(k, o, t):
+        t = pd.Timestamp(t)
+        return {order: o, key: k, f"last_{time_col}": t, "alert_at": t + gap}
+
+    def fold(k, pdfs, state: GroupState):
+        if state.hasTimedOut:
+            o, t = state.get
+            state.remove()
+            yield pd.DataFrame([alert(k[0], o, t)], columns=_names(out_schema))
+            return
+        last = state.get if state.exists else None
+        rows = _ordered_rows(pdfs, [order], None if last is None else (last[0],))
+        if rows.empty:
+            return
+        times = pd.to_datetime(rows[time_col]).reset_index(drop=True)
+        out = []
+        if last is not None and times.iloc[0] - pd.Timestamp(last[1]) > gap:
+            out.append(alert(k[0], last[0], last[1]))
+        nxt = times.shift(-1)
+        for i in range(len(rows) - 1):
+            if nxt.iloc[i] - times.iloc[i] > gap:
+                out.append(alert(k[0], int(rows[order].iloc[i]), times.iloc[i]))
+        t_last = times.iloc[-1]
+        state.update((int(rows[order].iloc[-1]), t_last.to_pydatetime()))
+        state.setTimeoutTimestamp(int((t_last + gap).value // 1_000_000))
+        yield pd.DataFrame(out, columns=_names(out_schema))
+
+    watermarked = stream.withWatermark(time_col, delay)
+    return watermarked.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
+                                                          GroupStateTimeout.EventTimeTimeout)
+
+
+def _names(schema: str) -> list[str]:
+    return [c.strip().split(" ")[0] for c in schema.split(",")]
+
+
 def running_word_count_stream(tokens: DataFrame, word: str = "word", order: tuple[str, str] = ("line_id", "position")
                               ) -> DataFrame:
     """Streaming running word count: each word's count so far is kept in state."""

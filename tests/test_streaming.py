@@ -143,3 +143,36 @@ def test_folder_scan_numbers_lines_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted(got) == sorted(expected)
+
+
+def test_jump_alerts_stream_with_ttl_equals_batch(spark, tmp_path):
+    df = _readings(spark, 300, seed=11).withColumn(
+        "ingest_ts", F.timestamp_seconds(F.col("seq") * 2 + (F.col("seq") % 7) * 3))
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def start():
+        s = jobs.parquet_stream(spark, src, READINGS)
+        return jobs.start_append(stateful.jump_alerts_stream(s, time_col="ingest_ts", ttl_seconds=10), out, cp)
+
+    _land_in_slices(df, src, "seq", [(0, 400)])
+    jobs.run_to_end(start())
+    _land_in_slices(df, src, "seq", [(400, 5000)])
+    jobs.run_to_end(start())
+    got = normalized([tuple(r) for r in spark.read.parquet(out).select("seq", "sensor_id", "prev_temp", "temp").collect()])
+    want = normalized([tuple(r) for r in alerts.jump_alerts_ttl(df).collect()])
+    assert got == want and len(want) > 0
+
+
+def test_idle_timers_fire_once_per_silent_gap(spark, tmp_path):
+    # Arrival seconds per sensor; a far-future row of another sensor moves the
+    # watermark past every timer at the end.
+    rows = [(1, "a", 0), (2, "a", 30), (3, "b", 40), (4, "a", 200), (5, "b", 90), (6, "a", 230), (7, "z", 10_000)]
+    df = spark.createDataFrame(rows, "seq long, sensor_id string, s long").withColumn(
+        "ingest_ts", F.timestamp_seconds("s")).withColumn("ts", F.col("s")).withColumn("temp", F.lit(1.0))
+    df = df.select("seq", "sensor_id", "ts", "temp", "ingest_ts")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    _land_in_slices(df, src, "seq", [(0, 4), (4, 7), (7, 8)])
+    jobs.run_to_end(jobs.start_append(stateful.idle_alerts_stream(jobs.parquet_stream(spark, src, READINGS)), out, cp))
+    got = sorted(r["seq"] for r in spark.read.parquet(out).collect())
+    want = sorted(r["seq"] for r in alerts.idle_alerts(df).collect() if r["sensor_id"] != "z")
+    assert got == want == [2, 5, 6]
