@@ -10,5 +10,8 @@ from eventide.functions.columns import (
     split_keep_inner,
     temperature_band,
     to_double,
+    utc_day_of_seconds,
+    utc_day_of_timestamp,
+    utc_hour_bucket,
     valid_number,
 )

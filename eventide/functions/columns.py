@@ -96,6 +96,23 @@ def has_referee(referee: Column | str) -> Column:
     return F.when(r.isNotNull() & (r != ""), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def utc_day_of_seconds(c: Column | str) -> Column:
+    """UTC calendar date of an epoch-seconds value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(c) / 86400).cast("int"))
+
+
+def utc_day_of_timestamp(c: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
+
+
+def utc_hour_bucket(c: Column | str) -> Column:
+    """``yyyy-MM-dd--HH`` of a timestamp in UTC, built from epoch arithmetic (no time-zone rules)."""
+    hours = F.floor(F.unix_micros(_col(c)) / 3_600_000_000)
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("--"), F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0"))
+
+
 def java_double_text(c: Column | str) -> Column:
     """Render a double as the JVM does (26.3, 26.0, 1.0E7, NaN); null renders as ``null``."""
     return F.coalesce(_col(c).cast("string"), F.lit("null"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.columns import utc_day_of_timestamp
 from eventide.operators import lookup, scan, windows
 from eventide.tables import read_table
 
@@ -39,7 +40,7 @@ ACTION_PATTERN_MATCH_SQL = f"SELECT seq, user_id, prev_action, action, pattern_s
 def pattern_match_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pattern matches per pattern and UTC day, with distinct users."""
     m = _matches(spark, base_dir)
-    return m.groupBy("pattern_seq", F.to_date("ts").alias("day")).agg(
+    return m.groupBy("pattern_seq", utc_day_of_timestamp("ts").alias("day")).agg(
         F.first("prev_action").alias("action1"), F.first("action").alias("action2"),
         F.count(F.lit(1)).alias("n_matches"), F.count_distinct("user_id").alias("n_users"))
 

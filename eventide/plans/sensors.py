@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import bounded_exact_sum, exact_sum, valid_number
+from eventide.functions.columns import bounded_exact_sum, exact_sum, utc_day_of_seconds, valid_number
 from eventide.operators import alerts, dedupe, ingest, joins, rolling, routing, windows
 from eventide.tables import read_table
 
@@ -209,7 +209,7 @@ def daily_jump_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump alerts per sensor and UTC day: count, upward count and the largest jump."""
     r = readings(spark, base_dir)
     a = alerts.jump_alerts(r).join(r.select("seq", "ts"), "seq")
-    return a.groupBy("sensor_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).agg(
+    return a.groupBy("sensor_id", utc_day_of_seconds("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
         F.count(F.when(F.col("temp") > F.col("prev_temp"), 1)).alias("n_up"),
         F.max(F.abs(F.col("temp") - F.col("prev_temp"))).alias("max_jump"),
@@ -282,7 +282,7 @@ def sensor_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and UTC day: readings, valid readings, min, max and mean temperature."""
     r = readings(spark, base_dir)
     v = valid_number("temp")
-    return r.groupBy("sensor_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).agg(
+    return r.groupBy("sensor_id", utc_day_of_seconds("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_valid"), F.min(v).alias("min_temp"),
         F.max(v).alias("max_temp"), (exact_sum("temp").cast("double") / F.count(v)).alias("avg_temp"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.columns import java_double_text, valid_number
+from eventide.functions.columns import java_double_text, utc_hour_bucket, valid_number
 from eventide.operators import ingest
 from eventide.sources.stores import path_exists
 
@@ -148,7 +148,7 @@ def render_readings(df: DataFrame, order: str = "seq") -> DataFrame:
     and the hour of arrival (UTC) as ``yyyy-MM-dd--HH``."""
     line = F.concat(F.lit("SensorReading("), F.col("sensor_id"), F.lit(","), F.col("ts").cast("string"), F.lit(","),
                     java_double_text("temp"), F.lit(")"))
-    return df.select(order, F.date_format("ingest_ts", "yyyy-MM-dd--HH").alias("bucket"), line.alias("line"))
+    return df.select(order, utc_hour_bucket("ingest_ts").alias("bucket"), line.alias("line"))
 
 
 def start_text_sink(rendered: DataFrame, folder: str, checkpoint: str, available_now: bool = True,

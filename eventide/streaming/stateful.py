@@ -12,13 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def _ordered_rows(pdfs: Iterator[pd.DataFrame], order: list[str], last: tuple | None) -> pd.DataFrame:
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+    chunks = list(pdfs)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(order, kind="stable")
+    rows = rows.reset_index(drop=True)
     if last is not None and len(rows):
         first = tuple(rows.loc[0, order])
         if first <= last:
@@ -38,30 +43,30 @@ def jump_alerts_stream(stream: DataFrame, key: str = "sensor_id", order: str = "
     """
     out_schema = f"{order} long, {key} string, prev_{value} double, {value} double"
     state_schema = "last_order long, prev double, prev_time timestamp"
-    ttl = None if ttl_seconds is None else pd.Timedelta(seconds=ttl_seconds)
+    ttl = ttl_seconds
 
     def fold(k, pdfs, state: GroupState):
         last, prev, prev_time = (state.get if state.exists else (None, None, None))
         rows = _ordered_rows(pdfs, [order], None if last is None else (last,))
         if rows.empty:
             return
-        vals = rows[value].astype("float64")
-        prevs = vals.shift(1)
-        if last is not None:
-            prevs.iloc[0] = float("nan") if prev is None else prev
-        fire = prevs.notna() & vals.notna() & ((vals - prevs).abs() > threshold)
-        if last is None:
-            fire.iloc[0] = False
+        vals = rows[value].to_numpy(dtype="float64", na_value=np.nan)
+        prevs = np.empty_like(vals)
+        prevs[1:] = vals[:-1]
+        prevs[0] = np.nan if prev is None else prev
+        with np.errstate(invalid="ignore"):
+            fire = np.abs(vals - prevs) > threshold
         if ttl is not None:
-            times = pd.to_datetime(rows[time_col])
-            prev_times = times.shift(1)
-            if last is not None:
-                prev_times.iloc[0] = pd.NaT if prev_time is None else pd.Timestamp(prev_time)
-            fire &= (times - prev_times) < ttl
-        out = pd.DataFrame({order: rows[order][fire], key: k[0], f"prev_{value}": prevs[fire], value: vals[fire]})
-        tail = vals.iloc[-1]
+            times = rows[time_col].to_numpy(dtype="datetime64[us]")
+            prev_times = np.empty_like(times)
+            prev_times[1:] = times[:-1]
+            prev_times[0] = np.datetime64("NaT") if prev_time is None else np.datetime64(prev_time, "us")
+            fire &= ~np.isnat(prev_times) & ((times - prev_times) < np.timedelta64(int(ttl_seconds * 1e6), "us"))
+        seqs = rows[order].to_numpy()
+        out = pd.DataFrame({order: seqs[fire], key: k[0], f"prev_{value}": prevs[fire], value: vals[fire]})
+        tail = vals[-1]
         tail_time = None if ttl is None else pd.Timestamp(rows[time_col].iloc[-1]).to_pydatetime()
-        state.update((int(rows[order].iloc[-1]), None if pd.isna(tail) else float(tail), tail_time))
+        state.update((int(seqs[-1]), None if np.isnan(tail) else float(tail), tail_time))
         yield out
 
     return stream.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",

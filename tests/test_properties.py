@@ -117,3 +117,27 @@ def test_labelled_output_reads_back(spark, small_dir, tmp_path):
 def test_topic_from_latest_is_empty_on_a_finished_topic(spark, small_dir):
     assert friends.topic_decode_latest(spark, small_dir).count() == 0
     assert friends.topic_decode(spark, small_dir).count() > 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from eventide.plans import actions
+    from eventide.streaming import jobs
+
+    cases = [
+        (sensors.sensor_daily_stats, sensors.SENSOR_DAILY_STATS_SQL),
+        (sensors.daily_jump_alert_counts, sensors.DAILY_JUMP_ALERT_COUNTS_SQL),
+        (sensors.hourly_band_counts, sensors.HOURLY_BAND_COUNTS_SQL),
+        (sensors.tumbling_ingest_time, sensors.TUMBLING_INGEST_TIME_SQL),
+        (sensors.session_windows, sensors.SESSION_WINDOWS_SQL),
+        (actions.pattern_match_daily, actions.PATTERN_MATCH_DAILY_SQL),
+        (actions.user_sessions, actions.USER_SESSIONS_SQL),
+    ]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, sql in cases:
+            assert_same(job(spark, small_dir), small_dir, sql)
+        rendered = jobs.render_readings(spark.read.parquet(f"{small_dir}/readings.parquet")).collect()
+        assert {r["bucket"] for r in rendered if r["seq"] == 373760} == {"2024-03-10--02"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
