@@ -165,18 +165,29 @@ def default_blocks(df: DataFrame) -> int:
     return max(4 * shuffle, 32)
 
 
-def with_blocks(df: DataFrame, block_by: Column, blocks: int | None = None) -> DataFrame:
+def value_range(df: DataFrame, col: Column) -> tuple[int | None, int | None]:
+    """(min, max) of a numeric column: one small aggregate, two scalars to the driver."""
+    lo, hi = df.select(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    return (None if lo is None else int(lo), None if hi is None else int(hi))
+
+
+def with_blocks(df: DataFrame, block_by: Column, blocks: int | None = None,
+                bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Add ``_blk``: equal-width ranges of ``block_by`` (a numeric column rising with scan order).
 
-    The range is found with one small aggregate (two scalars reach the driver);
-    the width then follows from the wanted number of blocks.
+    ``bounds`` is the value range of ``block_by`` (any range covering it will
+    do); when it is not given it is measured on ``df``. Pass it when ``df`` is
+    costly to compute (a join or a previous scan), measured on the raw source,
+    so the upstream plan is not run once more just for two numbers.
     """
     n = blocks or default_blocks(df)
-    lo, hi = df.select(F.min(block_by).alias("lo"), F.max(block_by).alias("hi")).first()
+    lo, hi = bounds if bounds is not None else value_range(df, block_by)
     if lo is None:
         return df.withColumn(BLOCK, F.lit(0).cast("long"))
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / n))
-    return df.withColumn(BLOCK, F.floor((block_by - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    # Values outside the given range still land in a valid (first or last) block.
+    blk = F.floor((block_by - F.lit(int(lo))) / F.lit(width)).cast("long")
+    return df.withColumn(BLOCK, F.least(F.greatest(blk, F.lit(0)), F.lit(n - 1)).cast("long"))
 
 
 def prefix_scan(
@@ -186,6 +197,7 @@ def prefix_scan(
     parts: Sequence[Part],
     block_by: Column | None = None,
     blocks: int | None = None,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """Add one column per part: the running quantity per key in ``order``.
 
@@ -197,7 +209,7 @@ def prefix_scan(
     keys = list(keys)
     order = list(order)
     block_by = F.col(order[0]) if block_by is None else block_by
-    base = with_blocks(df, block_by, blocks).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
+    base = with_blocks(df, block_by, blocks, bounds).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
 
     wl = Window.partitionBy(*keys, BLOCK).orderBy(*[F.col(c) for c in order])
     local = base.select("*", *[p.local(wl).alias(f"_l_{p.name}") for p in parts])

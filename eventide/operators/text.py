@@ -40,11 +40,11 @@ def top_words(counts: DataFrame, k: int = 20, word: str = "word") -> DataFrame:
 
 
 def running_word_count(tokens: DataFrame, word: str = "word", order: tuple[str, ...] = ("line_id", "position"),
-                       blocks: int | None = None) -> DataFrame:
+                       blocks: int | None = None, bounds: tuple | None = None) -> DataFrame:
     """For every token, how many tokens equal to it occurred at or before it in token order.
 
     A two-level scan keyed by word: the most frequent word is cut into blocks
     of lines rather than counted in one task.
     """
-    res = scan.prefix_scan(tokens, [word], list(order), [scan.running_count("n")], blocks=blocks)
+    res = scan.prefix_scan(tokens, [word], list(order), [scan.running_count("n")], blocks=blocks, bounds=bounds)
     return res.select(*order, word, "n")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import bounded_exact_sum, exact_sum, utc_day_of_seconds, valid_number
-from eventide.operators import alerts, dedupe, ingest, joins, rolling, routing, windows
+from eventide.operators import alerts, dedupe, ingest, joins, rolling, routing, scan, windows
 from eventide.tables import read_table
 
 
@@ -511,7 +511,9 @@ FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL GROUP BY reason
 def running_min_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and accepted line, in offset order: lowest temperature so far, first row's ts."""
     typed = reading_line_ingest(spark, base_dir)
-    return rolling.running_extreme(typed, "min", order="offset")
+    # Block bounds from the raw offsets, so the parse and dedupe run only once.
+    bounds = scan.value_range(read_table(spark, base_dir, "reading_lines"), F.col("offset"))
+    return rolling.running_extreme(typed, "min", order="offset", bounds=bounds)
 
 
 RUNNING_MIN_FROM_LINES_SQL = f"""
