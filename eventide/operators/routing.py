@@ -43,3 +43,16 @@ def replicate_by_key(df: DataFrame, counts: Mapping[str, int], key: str = "senso
         n = F.when(F.col(key) == F.lit(k), F.lit(int(c))).otherwise(n)
     kept = df.withColumn("_n", n).filter(F.col("_n") > 0)
     return kept.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
+
+
+def replicate_by_rules(df: DataFrame, rules: DataFrame, key: str = "sensor_id", count: str = "n",
+                       copy: str = "copy") -> DataFrame:
+    """As ``replicate_by_key`` with the counts in a rule table (``key``, ``count``).
+
+    The rule table is joined by key, broadcast when its size is proven small.
+    """
+    from eventide.operators.lookup import maybe_broadcast
+
+    r = rules.select(F.col(key).alias("_rk"), F.col(count).cast("int").alias("_n"))
+    kept = df.join(maybe_broadcast(r), F.col(key) == F.col("_rk"), "inner").filter(F.col("_n") > 0)
+    return kept.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_rk", "_n")

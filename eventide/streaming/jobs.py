@@ -141,6 +141,27 @@ def start_static_lookup(stream: DataFrame, enrich: Callable[[DataFrame], DataFra
     return _trigger(w, available_now, interval).start()
 
 
+def interval_join_stream(left: DataFrame, right: DataFrame, key: str, time: str, lower_s: int, upper_s: int,
+                         delay: str = "1 minute", left_cols: dict[str, str] | None = None,
+                         right_cols: dict[str, str] | None = None) -> DataFrame:
+    """Stream-stream interval join: equal ``key`` and right time in [left + lower, left + upper].
+
+    ``time`` is epoch seconds on both sides. Both sides carry a watermark, so
+    Spark can drop buffered rows once no future partner can arrive; the time
+    bound in the join condition is what lets it do so.
+    """
+    lc = left_cols or {}
+    rc = right_cols or {}
+    lt = left.select(F.col(key).alias("_lk"), F.timestamp_seconds(time).alias("_lt"), F.col(time).alias("_ls"),
+                     *[F.col(c).alias(o) for c, o in lc.items()]).withWatermark("_lt", delay)
+    rt = right.select(F.col(key).alias("_rk"), F.timestamp_seconds(time).alias("_rt"), F.col(time).alias("_rs"),
+                      *[F.col(c).alias(o) for c, o in rc.items()]).withWatermark("_rt", delay)
+    cond = (F.col("_lk") == F.col("_rk")) & F.expr(
+        f"_rt BETWEEN _lt + INTERVAL {int(lower_s)} SECONDS AND _lt + INTERVAL {int(upper_s)} SECONDS")
+    return lt.join(rt, cond, "inner").select(F.col("_lk").alias(key), *lc.values(), *rc.values(),
+                                             (F.col("_rs") - F.col("_ls")).alias("gap"))
+
+
 # ---------------------------------------------------------------- sinks
 
 def render_readings(df: DataFrame, order: str = "seq") -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -162,3 +163,47 @@ def keyed_fold_stream(stream: DataFrame, key: str, order: str, step: Callable, i
 
     return stream.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
                                                      GroupStateTimeout.NoTimeout)
+
+
+def versioned_lookup_stream(facts: DataFrame, updates: DataFrame, key: str, order: str, value: str,
+                            default: str, fact_cols: list[str], out: str | None = None) -> DataFrame:
+    """As-of lookup on streams: each fact gets the value its key held when the fact arrived.
+
+    ``facts`` has ``key`` (the lookup key, may be null), ``order`` and
+    ``fact_cols``; ``updates`` has ``key``, ``order`` and ``value``. Both share
+    one arrival order. They are unioned and grouped by key; in each key's
+    state the current value is kept, updates replace it and facts read it, in
+    arrival order, so output is never revised. Facts with a null key get
+    ``default``.
+    """
+    out = out or value
+    f = facts.select(F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(False).alias("_is_update"),
+                     F.lit(None).cast("string").alias("_v"), *fact_cols)
+    u = updates.select(F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(True).alias("_is_update"),
+                       F.col(value).cast("string").alias("_v"),
+                       *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols])
+    both = f.unionByName(u).withColumn("_k", F.coalesce(F.col("_k"), F.lit("\u0000")))
+    fact_schema = ", ".join(f"{c} {facts.schema[c].dataType.simpleString()}" for c in fact_cols)
+    out_schema = f"{fact_schema}, {out} string"
+    names = [*fact_cols, out]
+
+    def fold(k, pdfs, state: GroupState):
+        current, last = (state.get if state.exists else (None, None))
+        rows = _ordered_rows(pdfs, ["_o"], None if last is None else (last,))
+        if rows.empty:
+            return
+        is_update = rows["_is_update"].to_numpy(dtype=bool)
+        vals = rows["_v"].to_numpy(dtype=object)
+        seen = np.empty(len(rows), dtype=object)
+        for i in range(len(rows)):
+            if is_update[i]:
+                current = vals[i]
+            seen[i] = current
+        facts_only = rows.loc[~is_update, fact_cols].copy()
+        got = seen[~is_update]
+        facts_only[out] = [default if v is None else v for v in got]
+        state.update((current, int(rows["_o"].iloc[-1])))
+        yield facts_only[names]
+
+    return both.groupBy("_k").applyInPandasWithState(fold, out_schema, "current string, last_order long", "append",
+                                                    GroupStateTimeout.NoTimeout)

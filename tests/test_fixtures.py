@@ -150,3 +150,11 @@ def test_ingest_rules(spark):
     assert got[5][2] == math.inf and got[5][3] is None
     assert got[6][3] == "bad_temp"
     assert got[7] == (" b ", 7, 5.5, None)
+
+
+def test_replicate_by_rule_table(spark):
+    from eventide.sources.literal import literal_table
+
+    df = spark.createDataFrame([(1, "mary"), (2, "bob"), (3, "eve")], "seq long, sensor_id string")
+    rules = literal_table(spark, [("mary", 1), ("bob", 2)], "sensor_id string, n int")
+    assert rows(routing.replicate_by_rules(df, rules), "seq", "copy") == [(1, 1), (2, 1), (2, 2)]

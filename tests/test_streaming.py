@@ -176,3 +176,42 @@ def test_idle_timers_fire_once_per_silent_gap(spark, tmp_path):
     got = sorted(r["seq"] for r in spark.read.parquet(out).collect())
     want = sorted(r["seq"] for r in alerts.idle_alerts(df).collect() if r["sensor_id"] != "z")
     assert got == want == [2, 5, 6]
+
+
+def test_versioned_lookup_stream_equals_the_batch_as_of_lookup(spark, tmp_path):
+    from eventide.operators import lookup
+
+    facts = spark.createDataFrame([(1, "100001A"), (3, "100001B"), (5, "100001C"), (6, "100"), (8, "200002X")],
+                                  "seq long, com_id string")
+    facts = facts.withColumn("city_id", F.when(F.length("com_id") >= 6, F.substring("com_id", 1, 6)))
+    dims = spark.createDataFrame([(2, "100001", "Oldtown"), (4, "100001", "Newtown"), (7, "200002", "Far")],
+                                 "seq long, city_id string, city_name string")
+    fsrc, dsrc = str(tmp_path / "facts"), str(tmp_path / "dims")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for lo, hi in [(0, 4), (4, 9)]:
+        facts.filter((F.col("seq") >= lo) & (F.col("seq") < hi)).write.mode("append").parquet(fsrc)
+        dims.filter((F.col("seq") >= lo) & (F.col("seq") < hi)).write.mode("append").parquet(dsrc)
+        fs = jobs.parquet_stream(spark, fsrc, "seq long, com_id string, city_id string", 10)
+        ds = jobs.parquet_stream(spark, dsrc, "seq long, city_id string, city_name string", 10)
+        enriched = stateful.versioned_lookup_stream(fs, ds, "city_id", "seq", "city_name", "not find", ["seq", "com_id"])
+        jobs.run_to_end(jobs.start_append(enriched, out, cp))
+    got = sorted((r["seq"], r["city_name"]) for r in spark.read.parquet(out).collect())
+    key = F.col("city_id")
+    want = sorted((r["seq"], r["city_name"]) for r in
+                  lookup.as_of_lookup(facts, key, dims, "city_id", "city_name", F.lit("not find")).collect())
+    assert got == want == [(1, "not find"), (3, "Oldtown"), (5, "Newtown"), (6, "not find"), (8, "Far")]
+
+
+def test_stream_interval_join_equals_the_batch_join(spark, tmp_path):
+    from eventide.operators import joins
+
+    df = _readings(spark, 120, seed=5).withColumn("ts", (F.col("seq") / 3 * 2).cast("long"))
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    _land_in_slices(df, src, "seq", [(0, 10_000)])
+    s = jobs.parquet_stream(spark, src, READINGS, 10)
+    j = jobs.interval_join_stream(s, s, "sensor_id", "ts", 1, 10, "1 minute", {"seq": "left_seq"}, {"seq": "right_seq"})
+    jobs.run_to_end(jobs.start_append(j, out, cp))
+    got = sorted((r["left_seq"], r["right_seq"], r["gap"]) for r in spark.read.parquet(out).collect())
+    b = joins.interval_join(df, df, "sensor_id", "ts", 1, 10, {"seq": "left_seq"}, {"seq": "right_seq"})
+    want = sorted((r["left_seq"], r["right_seq"], r["gap"]) for r in b.collect())
+    assert got == want and len(want) > 0
