@@ -17,7 +17,8 @@ def city_prefix(com_id: Column, length: int = 6) -> Column:
     return F.when(F.length(com_id) >= length, F.substring(com_id, 1, length))
 
 
-def _enriched(companies: DataFrame, looked_up: DataFrame) -> DataFrame:
+def enriched_columns(looked_up: DataFrame) -> DataFrame:
+    """The output shape of an enriched company: seq, name, owner, city name and the referee flag."""
     return looked_up.select("seq", "com_name", "owner", "city_name", has_referee("referee").alias("has_referee"))
 
 
@@ -26,7 +27,7 @@ def prefix_lookup_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     c = read_table(spark, base_dir, "companies")
     cities = read_table(spark, base_dir, "city_codes")
     out = lookup.snapshot_lookup(c, city_prefix(F.col("com_id")), cities, "city_id", "city_name", F.lit(MISS))
-    return _enriched(c, out)
+    return enriched_columns(out)
 
 
 PREFIX_LOOKUP_SNAPSHOT_SQL = """
@@ -42,7 +43,7 @@ def company_city_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     c = read_table(spark, base_dir, "companies")
     cities = read_table(spark, base_dir, "city_codes")
     out = lookup.as_of_lookup(c, city_prefix(F.col("com_id")), cities, "city_id", "city_name", F.lit(MISS))
-    return _enriched(c, out)
+    return enriched_columns(out)
 
 
 COMPANY_CITY_ENRICHMENT_SQL = """

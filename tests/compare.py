@@ -1,4 +1,4 @@
-"""Comparing a Spark DataFrame with the result of reference SQL run in DuckDB."""
+"""Comparing a Spark DataFrame with the result of the same question asked in SQL, run in DuckDB."""
 
 from __future__ import annotations
 

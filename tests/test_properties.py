@@ -15,7 +15,7 @@ from tests.compare import assert_same, normalized
 
 
 def _fold(rows):
-    """Reference: per key in seq order, sum so far, count, previous value, best (max, earliest)."""
+    """Plain fold: per key in seq order, sum so far, count, previous value, best (max, earliest)."""
     out, state = {}, {}
     for seq, k, v in sorted(rows, key=lambda r: r[0]):
         s = state.setdefault(k, {"sum": None, "n": 0, "prev": "none", "best": None})

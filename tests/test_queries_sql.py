@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals that SQL, on the small tables and on the odd ones."""
+"""Every job with a SQL statement of its result equals that SQL, on the small tables and on the odd ones."""
 
 from __future__ import annotations
 
