@@ -6,9 +6,10 @@ task, so a key holding a third of a 100 TB input would be one 33 TB task.
 
 ``prefix_scan`` computes the same result in two levels instead:
 
-1. Rows are cut into *blocks*: ranges of the ordering column (``seq``, or a
-   time). The running value is computed inside each ``(key, block)`` with a
-   window, so a hot key is spread over as many tasks as it has blocks.
+1. Rows of hot keys are cut into *blocks*: ranges of the ordering column
+   (``seq``, or a time). The running value is computed inside each
+   ``(key, block)`` with a window, so a hot key is spread over as many tasks
+   as it has blocks; a key no bigger than one block's share is one block.
 2. Each ``(key, block)`` is summarised by a partial-aggregating ``groupBy``;
    the summary has at most one row per block and key.
 3. A window over the summary (per key, ordered by block) carries the value
@@ -171,23 +172,59 @@ def value_range(df: DataFrame, col: Column) -> tuple[int | None, int | None]:
     return (None if lo is None else int(lo), None if hi is None else int(hi))
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], total: int, blocks: int) -> list[tuple]:
+    """Keys holding more rows than one block's share (``total / blocks``).
+
+    At most ``blocks`` keys can qualify, so the list reaching the driver is
+    bounded by the block count, not by the data.
+    """
+    threshold = max(1, total // blocks)
+    rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
+            .select(*keys).limit(blocks + 1).collect())
+    return [tuple(r) for r in rows]
+
+
+def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
+    if not values:
+        return F.lit(False)
+    if len(keys) == 1:
+        return F.coalesce(F.col(keys[0]).isin([v[0] for v in values]), F.lit(False))
+    probe = F.struct(*[F.col(k) for k in keys])
+    literals = [F.struct(*[F.lit(x).alias(k) for k, x in zip(keys, v)]) for v in values]
+    return F.coalesce(probe.isin(literals), F.lit(False))
+
+
 def with_blocks(df: DataFrame, block_by: Column, blocks: int | None = None,
-                bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+                bounds: tuple[int | None, int | None] | None = None,
+                keys: Sequence[str] = ()) -> DataFrame:
     """Add ``_blk``: equal-width ranges of ``block_by`` (a numeric column rising with scan order).
 
     ``bounds`` is the value range of ``block_by`` (any range covering it will
     do); when it is not given it is measured on ``df``. Pass it when ``df`` is
     costly to compute (a join or a previous scan), measured on the raw source,
     so the upstream plan is not run once more just for two numbers.
+
+    With ``keys`` and no ``bounds``, only hot keys (see ``hot_keys``) are cut
+    into blocks; every other key stays in block 0, so the block summary has
+    about one row per key instead of one per key and block.
     """
     n = blocks or default_blocks(df)
-    lo, hi = bounds if bounds is not None else value_range(df, block_by)
+    hot = None
+    if bounds is None:
+        lo, hi, total = df.select(F.min(block_by), F.max(block_by), F.count(F.lit(1))).first()
+        if keys and lo is not None:
+            hot = hot_keys(df, keys, int(total), n)
+    else:
+        lo, hi = bounds
     if lo is None:
         return df.withColumn(BLOCK, F.lit(0).cast("long"))
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / n))
     # Values outside the given range still land in a valid (first or last) block.
     blk = F.floor((block_by - F.lit(int(lo))) / F.lit(width)).cast("long")
-    return df.withColumn(BLOCK, F.least(F.greatest(blk, F.lit(0)), F.lit(n - 1)).cast("long"))
+    blk = F.least(F.greatest(blk, F.lit(0)), F.lit(n - 1)).cast("long")
+    if hot is not None:
+        blk = F.when(_is_one_of(keys, hot), blk).otherwise(F.lit(0).cast("long"))
+    return df.withColumn(BLOCK, blk)
 
 
 def prefix_scan(
@@ -209,7 +246,7 @@ def prefix_scan(
     keys = list(keys)
     order = list(order)
     block_by = F.col(order[0]) if block_by is None else block_by
-    base = with_blocks(df, block_by, blocks, bounds).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
+    base = with_blocks(df, block_by, blocks, bounds, keys).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
 
     wl = Window.partitionBy(*keys, BLOCK).orderBy(*[F.col(c) for c in order])
     local = base.select("*", *[p.local(wl).alias(f"_l_{p.name}") for p in parts])

@@ -29,10 +29,12 @@ def _fold(rows):
     return out
 
 
-@pytest.mark.parametrize("seed,blocks,parts", [(1, 1, 1), (2, 3, 4), (3, 17, 8), (4, 64, 3)])
-def test_prefix_scan_equals_a_fold(spark, seed, blocks, parts):
+@pytest.mark.parametrize("seed,blocks,parts,n_small", [(1, 1, 1, 3), (2, 3, 4, 3), (3, 17, 8, 3), (4, 64, 3, 3),
+                                                       (5, 16, 4, 60)])
+def test_prefix_scan_equals_a_fold(spark, seed, blocks, parts, n_small):
+    # With many small keys only the hot key is cut into blocks; the result must not change.
     rnd = random.Random(seed)
-    keys = ["hot"] * 6 + ["a", "b", "c"]
+    keys = ["hot"] * (2 * n_small) + [f"k{i}" for i in range(n_small)]
     rows = [(rnd.randrange(0, 10_000) * 1000 + i, rnd.choice(keys), rnd.choice([None, round(rnd.uniform(-5, 5), 2)]))
             for i in range(500)]
     df = spark.createDataFrame(rows, "seq long, k string, v double").repartition(parts)
