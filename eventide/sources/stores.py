@@ -95,6 +95,39 @@ class KeyedTableStore:
         return run
 
 
+class BatchSnapshots:
+    """Per-micro-batch snapshots of a small state table, ``batch=<id>`` under one folder.
+
+    A micro-batch reads the snapshot of the latest earlier batch and writes its
+    own; a replayed batch reads the same earlier snapshot and overwrites its own
+    one, so replays give the same state and the same output.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def committed(self) -> list[int]:
+        fs, root = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.append(int(name[6:]))
+        return sorted(out)
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        earlier = [b for b in self.committed() if b < batch_id]
+        return self.spark.read.parquet(f"{self.path}/batch={earlier[-1]}") if earlier else None
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+
 class HashStore(KeyedTableStore):
     """A key-value hash kept as a keyed table of (field, value)."""
 

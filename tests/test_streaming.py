@@ -215,3 +215,23 @@ def test_stream_interval_join_equals_the_batch_join(spark, tmp_path):
     b = joins.interval_join(df, df, "sensor_id", "ts", 1, 10, {"seq": "left_seq"}, {"seq": "right_seq"})
     want = sorted((r["left_seq"], r["right_seq"], r["gap"]) for r in b.collect())
     assert got == want and len(want) > 0
+
+
+def test_batchwise_jump_alerts_survive_restarts_and_replays(spark, tmp_path):
+    df = _readings(spark, 400, seed=13)
+    src, cp, state, out = str(tmp_path / "src"), str(tmp_path / "cp"), str(tmp_path / "state"), str(tmp_path / "out")
+
+    def sink(found, batch_id):
+        # One folder per micro-batch, overwritten on a replay.
+        found.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    def start():
+        return jobs.start_jump_alerts_by_batches(jobs.parquet_stream(spark, src, READINGS), sink, state, cp)
+
+    _land_in_slices(df, src, "seq", [(0, 300), (300, 700)])
+    jobs.run_to_end(start())
+    _land_in_slices(df, src, "seq", [(700, 5000)])
+    jobs.run_to_end(start())
+    got = normalized([tuple(r) for r in spark.read.parquet(out).select("seq", "sensor_id", "prev_temp", "temp").collect()])
+    want = normalized([tuple(r) for r in alerts.jump_alerts(df).collect()])
+    assert got == want and len(want) > 10
