@@ -162,37 +162,37 @@ def interval_join_stream(left: DataFrame, right: DataFrame, key: str, time: str,
                                              (F.col("_rs") - F.col("_ls")).alias("gap"))
 
 
-def start_jump_alerts_by_batches(stream: DataFrame, sink: Callable[[DataFrame, int], None], state_path: str,
-                                 checkpoint: str, key: str = "sensor_id", order: str = "seq", value: str = "temp",
-                                 threshold: float = 5.0, available_now: bool = True,
-                                 interval: str = "1 second") -> StreamingQuery:
-    """Streaming jump alerts with native per-batch work and the previous rows kept as a table.
-
-    Each micro-batch is unioned with the last row of every key from the state
-    snapshot of the previous batch, the batch ``jump_alerts`` scan runs over
-    that (hot keys split into blocks, no Python), alerts of the batch's own
-    rows go to ``sink(alerts, batch_id)``, and the new last row per key is
-    written as this batch's snapshot. A replayed batch reads the same earlier
-    snapshot, so with an idempotent sink the output is exactly-once. Each key's
-    rows must arrive in rising ``order`` across batches.
+def start_carrying_last_row(stream: DataFrame, compute: Callable[[DataFrame], DataFrame],
+                            sink: Callable[[DataFrame, int], None], state_path: str, checkpoint: str,
+                            key: str, order: str, columns: list[str], available_now: bool = True,
+                            interval: str = "1 second") -> StreamingQuery:
+    """Run a batch operator that looks one row back per key on a stream, natively.
+
+    Each micro-batch (``key``, ``order``, ``columns``) is unioned with the last
+    row of every key from the snapshot of the previous batch. ``compute`` (a
+    batch operator such as ``jump_alerts``, which splits hot keys) runs over
+    that, its output rows whose ``order`` belongs to this batch go to
+    ``sink(rows, batch_id)``, and the new last row per key becomes this batch's
+    snapshot. A replayed batch reads the same earlier snapshot, so with an
+    idempotent sink the output is exactly-once. No Python runs per key; each
+    key's rows must arrive in rising ``order`` across batches.
     """
-    from eventide.operators import alerts
     from eventide.sources.stores import BatchSnapshots
 
     spark = stream.sparkSession
     snapshots = BatchSnapshots(spark, state_path)
+    cols = [key, order, *columns]
 
     def run(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(key, order, value).withColumn("_old", F.lit(False))
+        rows = df.select(*cols).withColumn("_old", F.lit(False))
         prev = snapshots.before(batch_id)
-        both = rows if prev is None else prev.select(key, order, value).withColumn("_old", F.lit(True)).unionByName(rows)
+        both = rows if prev is None else prev.select(*cols).withColumn("_old", F.lit(True)).unionByName(rows)
         both = both.persist()
         try:
             fresh = both.filter(~F.col("_old")).select(order)
-            found = alerts.jump_alerts(both.drop("_old"), key, order, value, threshold)
-            sink(found.join(fresh, order, "left_semi"), batch_id)
-            last = both.groupBy(key).agg(F.max_by(F.struct(order, value), F.col(order)).alias("_r"))
-            snapshots.write(batch_id, last.select(key, F.col(f"_r.{order}").alias(order), F.col(f"_r.{value}").alias(value)))
+            sink(compute(both.drop("_old")).join(fresh, order, "left_semi"), batch_id)
+            last = both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select("_r.*")
+            snapshots.write(batch_id, last)
         finally:
             both.unpersist()
 
@@ -200,6 +200,18 @@ def start_jump_alerts_by_batches(stream: DataFrame, sink: Callable[[DataFrame, i
     return _trigger(w, available_now, interval).start()
 
 
+def start_jump_alerts_by_batches(stream: DataFrame, sink: Callable[[DataFrame, int], None], state_path: str,
+                                 checkpoint: str, key: str = "sensor_id", order: str = "seq", value: str = "temp",
+                                 threshold: float = 5.0, available_now: bool = True,
+                                 interval: str = "1 second") -> StreamingQuery:
+    """Streaming jump alerts, computed natively per micro-batch (see ``start_carrying_last_row``)."""
+    from eventide.operators import alerts
+
+    return start_carrying_last_row(
+        stream, lambda both: alerts.jump_alerts(both, key, order, value, threshold), sink, state_path, checkpoint,
+        key, order, [value], available_now, interval)
+
+
 # ---------------------------------------------------------------- sinks
 
 def render_readings(df: DataFrame, order: str = "seq") -> DataFrame:

@@ -235,3 +235,35 @@ def test_batchwise_jump_alerts_survive_restarts_and_replays(spark, tmp_path):
     got = normalized([tuple(r) for r in spark.read.parquet(out).select("seq", "sensor_id", "prev_temp", "temp").collect()])
     want = normalized([tuple(r) for r in alerts.jump_alerts(df).collect()])
     assert got == want and len(want) > 10
+
+
+def test_pattern_matches_on_a_stream_equal_the_batch_matches(spark, tmp_path):
+    from pyspark.sql import Window
+
+    from eventide.operators import lookup
+
+    rnd = random.Random(21)
+    acts = [(i * 2, rnd.choice(["bot", "u1", "u2"]), rnd.choice(["login", "pay", "view", None])) for i in range(1, 300)]
+    df = spark.createDataFrame(acts, "seq long, user_id string, action string")
+    patterns = spark.createDataFrame([(1, "login", "pay"), (301, "view", "view")], "seq long, action1 string, action2 string")
+    src, cp, state, out = str(tmp_path / "src"), str(tmp_path / "cp"), str(tmp_path / "state"), str(tmp_path / "out")
+
+    def matches(rows):
+        prev = rows.withColumn("prev_action", F.lag("action").over(Window.partitionBy("user_id").orderBy("seq")))
+        return lookup.match_pair_in_force(prev, patterns, "prev_action", "action").select(
+            "seq", "user_id", "prev_action", "action", "pattern_seq")
+
+    def sink(found, batch_id):
+        found.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    def start():
+        s = jobs.parquet_stream(spark, src, "seq long, user_id string, action string", 10)
+        return jobs.start_carrying_last_row(s, matches, sink, state, cp, "user_id", "seq", ["action"])
+
+    _land_in_slices(df, src, "seq", [(0, 250)])
+    jobs.run_to_end(start())
+    _land_in_slices(df, src, "seq", [(250, 10_000)])
+    jobs.run_to_end(start())
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "user_id", "pattern_seq").collect())
+    want = sorted(tuple(r) for r in matches(df).select("seq", "user_id", "pattern_seq").collect())
+    assert got == want and len(want) > 5
