@@ -207,3 +207,53 @@ def versioned_lookup_stream(facts: DataFrame, updates: DataFrame, key: str, orde
 
     return both.groupBy("_k").applyInPandasWithState(fold, out_schema, "current string, last_order long", "append",
                                                     GroupStateTimeout.NoTimeout)
+
+
+def count_windows_stream(stream: DataFrame, kind: str = "tumbling", key: str = "sensor_id", order: str = "seq",
+                         value: str = "temp", n: int = 10, slide: int = 2) -> DataFrame:
+    """Count windows on a stream; each key keeps its row count and its last ``n - 1`` rows in state.
+
+    ``tumbling``: every full block of ``n`` consecutive rows gives (key, block,
+    first and last arrival, value sum); an unfinished block waits in state.
+    ``sliding``: every ``slide``-th row gives (arrival, key, row number, rows in
+    the window, value sum) over the last ``n`` rows at most. Sums are exact
+    (integer millionths), as in the batch forms.
+    """
+    if kind == "tumbling":
+        out_schema = f"{key} string, block long, first_{order} long, last_{order} long, sum_{value} double"
+    else:
+        out_schema = f"{order} long, {key} string, row_no long, n_rows long, sum_{value} double"
+    state_schema = "count long, tail_order array<long>, tail_units array<long>"
+
+    def units(v):
+        return None if v is None or (isinstance(v, float) and np.isnan(v)) else int(round(v * 1_000_000))
+
+    def total(us):
+        kept = [u for u in us if u is not None]
+        return sum(kept) / 1_000_000 if kept else None
+
+    def fold(k, pdfs, state: GroupState):
+        count, t_order, t_units = (state.get if state.exists else (0, [], []))
+        t_order, t_units = list(t_order or []), list(t_units or [])
+        last = (t_order[-1],) if t_order else None
+        rows = _ordered_rows(pdfs, [order], last)
+        out = []
+        for o, v in zip(rows[order].tolist(), rows[value].astype("float64").tolist()):
+            count += 1
+            t_order.append(int(o))
+            t_units.append(units(v))
+            if kind == "tumbling":
+                if count % n == 0:
+                    out.append((k[0], count // n - 1, t_order[0], t_order[-1], total(t_units)))
+                    t_order, t_units = [], []
+            else:
+                t_order, t_units = t_order[-n:], t_units[-n:]
+                if count % slide == 0:
+                    out.append((int(o), k[0], count, len(t_order), total(t_units)))
+        if kind != "tumbling":
+            t_order, t_units = t_order[-(n - 1):], t_units[-(n - 1):]
+        state.update((count, t_order, t_units))
+        yield pd.DataFrame.from_records(out, columns=_names(out_schema))
+
+    return stream.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
+                                                     GroupStateTimeout.NoTimeout)

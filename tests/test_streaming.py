@@ -267,3 +267,27 @@ def test_pattern_matches_on_a_stream_equal_the_batch_matches(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "user_id", "pattern_seq").collect())
     want = sorted(tuple(r) for r in matches(df).select("seq", "user_id", "pattern_seq").collect())
     assert got == want and len(want) > 5
+
+
+def test_count_windows_on_a_stream_equal_the_batch_forms(spark, tmp_path):
+    from eventide.operators import windows
+
+    df = _readings(spark, 300, seed=17)
+    src = str(tmp_path / "src")
+    _land_in_slices(df, src, "seq", [(0, 400)])
+    results = {}
+    for kind in ("tumbling", "sliding"):
+        out, cp = str(tmp_path / f"out-{kind}"), str(tmp_path / f"cp-{kind}")
+
+        def start(kind=kind, out=out, cp=cp):
+            s = jobs.parquet_stream(spark, src, READINGS)
+            return jobs.start_append(stateful.count_windows_stream(s, kind), out, cp)
+
+        jobs.run_to_end(start())
+        if kind == "tumbling":
+            _land_in_slices(df, src, "seq", [(400, 5000)])
+        jobs.run_to_end(start())
+        results[kind] = normalized([tuple(r) for r in spark.read.parquet(out).collect()])
+    assert results["tumbling"] == normalized([tuple(r) for r in windows.count_tumbling(df).collect()])
+    assert results["sliding"] == normalized([tuple(r) for r in windows.count_sliding(df).collect()])
+    assert len(results["tumbling"]) > 5 and len(results["sliding"]) > 50
