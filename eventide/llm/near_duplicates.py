@@ -7,8 +7,9 @@ of three minhashes give 81 keys from 54 minhashes instead of 486.
 
 Texts with the same shingle set are one node from the start. Within a table
 bucket, nodes are compared with one centre per round, not with each other; what
-is linked to the centre needs no more comparing. Only nodes of a bucket that
-the rounds leave in different groups are compared pair by pair.
+is linked to the centre needs no more comparing. For nodes of a bucket that the
+rounds leave in different groups, a prefix filter on their rarest shingles names
+exactly those pairs that can still reach the similarity.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from eventide.tables import read_table
 
 #: Half-keys in each of the two collections, and minhashes in a half-key. At a similarity of 0.8, 0.3 % of pairs share no key.
 HALVES, ROWS = 9, 3
-#: Rounds in which a bucket's nodes are compared with one centre, before all that is left is compared in pairs.
-CENTRE_ROUNDS = 3
+#: Rounds in which a bucket's nodes are compared with one centre, before the prefix filter takes what is left.
+CENTRE_ROUNDS = 2
 _FUNCTIONS = np.random.default_rng(11).integers(0, 2**63, 2 * HALVES * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -84,6 +85,31 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
+def possible_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes with different ``root`` whose shingle sets can share ``percent`` % of their union.
+
+    With each set sorted from its rarest shingle on, two similar sets share one
+    within a short prefix, and after the first they share, enough must be left
+    in both. That depends on set size and position alone, so nodes are matched
+    by these classes, and only classes that can match are spelled out. No
+    similar pair is lost, and a large group of loose copies makes few pairs.
+    """
+    own = nodes.join(sets, "node").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = own.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ranked = own.join(common, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all"))
+    prefix = F.slice("all", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
+    first = saved(ranked.select("node", "root", "n", F.posexplode(prefix).alias("at", "x")).where(F.col("x.texts") > 1)
+                  .select("node", "root", "n", "at", F.col("x.shingle").alias("shingle")), "prefixes")
+    classes = first.select("shingle", "root", "n", "at").distinct()
+    other = classes.toDF("shingle", "other_root", "other_n", "other_at")
+    enough = (100 + percent) * F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) >= percent * (F.col("n") + F.col("other_n"))
+    matching = classes.join(other, "shingle").where((F.col("root") < F.col("other_root")) & enough)
+    left = first.join(matching, ["shingle", "root", "n", "at"]).withColumnRenamed("node", "a")
+    right = first.toDF("b", "other_root", "other_n", "other_at", "shingle")
+    return left.join(right, ["shingle", "other_root", "other_n", "other_at"]).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: doc_id, n_shingles, component_id and kept.
 
@@ -125,12 +151,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc
                 break
         if step < CENTRE_ROUNDS:
             order = F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "root")
-            others = open_members.groupBy("key").agg(F.min(order).alias("c")).select(
-                "key", F.col("c.node").alias("other"), F.col("c.root").alias("other_root"))
+            centres = open_members.groupBy("key").agg(F.min(order).alias("c"))
+            pairs = open_members.join(centres, "key").where(F.col("root") != F.col("c.root")).select(
+                F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
         else:
-            others = open_members.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-        pairs = open_members.join(others, "key").where(F.col("root") != F.col("other_root")).select(
-            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            pairs = possible_pairs(open_members.select("node", "root").distinct(), sets, percent)
+        pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = saved(pairs, "pairs")
