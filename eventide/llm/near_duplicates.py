@@ -75,14 +75,10 @@ def table_keys(nodes: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets share at least ``percent`` % of their union."""
-    sized = sets.select("node", F.size("shingles").alias("n"))
     for side in ("a", "b"):
-        pairs = pairs.join(sized.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")), side)
-    possible = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    for side in ("a", "b"):
-        possible = possible.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return possible.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+    return pairs.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
 def possible_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
