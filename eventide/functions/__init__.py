@@ -1,9 +1,6 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from eventide.functions.columns import (
-    EXACT_SUM_TYPE,
-    bounded_exact_sum,
-    exact_sum,
     grade_route,
     has_referee,
     java_double_text,
@@ -14,4 +11,5 @@ from eventide.functions.columns import (
     utc_day_of_timestamp,
     utc_hour_bucket,
     valid_number,
+    valid_sum,
 )

@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of measurements are accumulated as exact decimals (six fraction digits)
-# and converted back to double once, so a total does not depend on how rows
-# were split across partitions or blocks.
-EXACT_SUM_TYPE = "decimal(38,6)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,21 +20,9 @@ def valid_number(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of the non-null, non-NaN values, as a decimal (null if none)."""
-    return F.sum(valid_number(c).cast(EXACT_SUM_TYPE))
-
-
-# Sums over bounded groups (a time window, a block of rows) are exact in
-# integer millionths held in a 64-bit long: cheaper than decimals, and a
-# bounded group cannot overflow. Unbounded totals use ``exact_sum``.
-MICRO = 1_000_000
-
-
-def bounded_exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of the valid values of a bounded group, as a double (null if none)."""
-    units = F.round(valid_number(c) * F.lit(float(MICRO))).cast("long")
-    return (F.sum(units) / F.lit(float(MICRO))).cast("double")
+def valid_sum(c: Column | str) -> Column:
+    """Aggregate: sum of the non-null, non-NaN values as a double (null if none); infinities count."""
+    return F.sum(valid_number(c))
 
 
 def to_double(c: Column | str) -> Column:
@@ -55,7 +38,7 @@ def split_keep_inner(c: Column | str, delim: str) -> Column:
     """
     c = _col(c)
     quoted = "\\Q" + delim + "\\E"
-    stripped = F.regexp_replace(c, "(?:" + quoted + ")+$", "")
+    stripped = F.regexp_replace(c, "(?:" + quoted + r")+\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

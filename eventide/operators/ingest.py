@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import split_keep_inner
 
 # Accepted number shapes, after spaces around the field are removed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^(NaN|-?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 REASONS = ("short", "bad_ts", "bad_temp")
 
 
 def _trim_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.regexp_replace(c, r"^ +| +\z", "")
 
 
 def _parse_double(txt: Column) -> Column:

@@ -17,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EXACT_SUM_TYPE, valid_number
+from eventide.functions.columns import valid_number, valid_sum
 from eventide.operators import scan
 
 
 def running_total(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temp",
                   carry: str = "ts", out: str = "sum_temp", blocks: int | None = None) -> DataFrame:
-    """Per key and row: exact sum so far of the valid values; ``carry`` from the key's first row."""
+    """Per key and row: sum so far of the valid values; ``carry`` from the key's first row."""
     parts = [
-        scan.running_sum(out, valid_number(value).cast(EXACT_SUM_TYPE)),
+        scan.running_sum(out, valid_number(value)),
         scan.first_value("_first", F.col(carry)),
     ]
     res = scan.prefix_scan(df, [key], [order], parts, blocks=blocks)
@@ -88,7 +88,7 @@ def final_aggregates(df: DataFrame, key: str = "sensor_id", order: str = "seq",
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min_by(F.col(carry), F.col(order)).alias(f"first_{carry}"),
-        F.sum(v.cast(EXACT_SUM_TYPE)).cast("double").alias(f"sum_{value}"),
+        valid_sum(value).alias(f"sum_{value}"),
         F.max(v).alias(f"max_{value}"),
         F.min(v).alias(f"min_{value}"),
         (-F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-F.col(order)).alias("t"))))["t"]).alias(f"max_{order}"),

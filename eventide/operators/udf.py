@@ -48,14 +48,15 @@ def keyed_fold(df: DataFrame, key: str, order: str, step: Callable[[object, dict
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], time: str, size_s: int, slide_s: int | None,
-                 fn: Callable[[tuple, tuple, dict[str, np.ndarray]], Iterable[tuple]], out_schema: str) -> DataFrame:
+                 fn: Callable[[tuple, tuple, dict[str, np.ndarray]], Iterable[tuple]], out_schema: str,
+                 order: str | None = None) -> DataFrame:
     """Call ``fn(key, (start, end), rows)`` once per key and epoch-aligned time window with rows.
 
     ``time`` is a timestamp column; windows are ``[start, start + size_s)``
     every ``slide_s`` seconds (tumbling when ``slide_s`` is None), so each row
     is in ``size_s / slide_s`` windows. Empty windows are not called.
-    ``rows`` maps each input column to a numpy array of the window's rows in
-    arrival order; ``fn`` returns output tuples matching ``out_schema``.
+    ``rows`` maps each input column to a numpy array of the window's rows,
+    sorted by ``order`` (by ``time`` if it is not given); ``fn`` returns output tuples matching ``out_schema``.
 
     Rows are hash-partitioned by (key, window) and sorted, so a window's rows
     are contiguous; each Arrow batch is cut at window boundaries with one
@@ -65,12 +66,12 @@ def window_apply(df: DataFrame, keys: Sequence[str], time: str, size_s: int, sli
     slide = slide_s or size_s
     us = F.unix_micros(F.col(time))
     last_start = F.floor(us / (slide * 1_000_000)) * slide * 1_000_000
-    first_start = last_start - F.lit((size_s // slide - 1) * slide * 1_000_000)
+    first_start = last_start - F.lit((-(-size_s // slide) - 1) * slide * 1_000_000)
     starts = F.sequence(first_start, last_start, F.lit(slide * 1_000_000))
     tagged = df.withColumn("_ws", F.explode(starts)).filter(F.col("_ws") + size_s * 1_000_000 > us)
     group = [*keys, "_ws"]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = tagged.repartition(n, *group).sortWithinPartitions(*group)
+    staged = tagged.repartition(n, *group).sortWithinPartitions(*group, order or time)
     cols = _columns(out_schema)
     width = size_s * 1_000_000
     data_cols = [c for c in df.columns]

@@ -16,10 +16,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EXACT_SUM_TYPE, bounded_exact_sum, valid_number
+from eventide.functions.columns import valid_number, valid_sum
 from eventide.operators import scan
 
 
@@ -79,7 +79,7 @@ def time_window(df: DataFrame, time: Column, size: str, slide: str | None, keys:
     """Group by keys and epoch-aligned time windows (tumbling, or sliding when ``slide`` is set).
 
     ``aggs`` maps output names to aggregate expressions. A sliding window puts
-    each row in ``size / slide`` windows; empty windows give no row. Windows
+    each row in ``size / slide`` windows, rounded up or down; empty windows give no row. Windows
     are keyed by their start in microseconds (a long), which hashes and
     compares faster than Spark's window struct; the bounds are timestamps in
     the output. Streams use ``F.window`` so that watermarks apply.
@@ -91,7 +91,7 @@ def time_window(df: DataFrame, time: Column, size: str, slide: str | None, keys:
     if slide_us == size_us:
         start = last.cast("long")
     else:
-        first = last - F.lit((size_us // slide_us - 1) * slide_us)
+        first = last - F.lit((-(-size_us // slide_us) - 1) * slide_us)
         start = F.explode(F.sequence(first.cast("long"), last.cast("long"), F.lit(slide_us)))
     tagged = df.select("*", start.alias("_ws")).filter(F.col("_ws") + size_us > us)
     return tagged.groupBy(*keys, "_ws").agg(*[a.alias(n) for n, a in aggs.items()]).select(
@@ -107,30 +107,15 @@ def _micros(duration: str) -> int:
     return int(n) * scale * 1_000_000
 
 
-def exact_sum_of(value: str) -> Column:
-    """Exact sum of the valid values as a double (null if none), for unbounded groups."""
-    return F.sum(valid_number(value).cast(EXACT_SUM_TYPE)).cast("double")
-
-
-def row_numbers(df: DataFrame, key: str, order: str, value: str | None = None,
-                blocks: int | None = None) -> DataFrame:
-    """Add ``row_no`` (1-based per key in order) and, with ``value``, exact prefix sums.
-
-    ``_csum`` is the exact (decimal) sum of valid values so far and ``_cvalid``
-    their count; differences of them give any count window's sum exactly.
-    """
-    parts = [scan.running_count("row_no")]
-    if value:
-        v = valid_number(value)
-        parts += [scan.running_sum("_csum", v.cast(EXACT_SUM_TYPE)),
-                  scan.running_sum("_cvalid", F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))]
-    return scan.prefix_scan(df, [key], [order], parts, blocks=blocks)
+def row_numbers(df: DataFrame, key: str, order: str, blocks: int | None = None) -> DataFrame:
+    """Add ``row_no``, 1-based per key in order."""
+    return scan.prefix_scan(df, [key], [order], [scan.running_count("row_no")], blocks=blocks)
 
 
 def count_tumbling(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temp",
                    n: int = 10, blocks: int | None = None) -> DataFrame:
-    """Per key, each full block of ``n`` consecutive rows: first/last arrival and exact value sum."""
-    numbered = row_numbers(df, key, order, None, blocks).withColumn(
+    """Per key, each full block of ``n`` consecutive rows: first/last arrival and value sum."""
+    numbered = row_numbers(df, key, order, blocks).withColumn(
         "block", F.floor((F.col("row_no") - 1) / n).cast("long"))
     return (
         numbered.groupBy(key, "block")
@@ -138,34 +123,33 @@ def count_tumbling(df: DataFrame, key: str = "sensor_id", order: str = "seq", va
             F.count(F.lit(1)).alias("_n"),
             F.min(order).alias(f"first_{order}"),
             F.max(order).alias(f"last_{order}"),
-            bounded_exact_sum(value).alias(f"sum_{value}"),
+            valid_sum(value).alias(f"sum_{value}"),
         )
         .filter(F.col("_n") == n)
         .drop("_n")
     )
 
 
+#: Numbered rows of a key that one task sums over; each stretch also gets the few rows before it.
+STRETCH_ROWS = 100_000
+
+
 def count_sliding(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temp",
                   n: int = 10, slide: int = 2, blocks: int | None = None) -> DataFrame:
-    """Per key, at every ``slide``-th row: row count and exact value sum of the last ``n`` rows at most.
+    """Per key, at every ``slide``-th row: row count and value sum of the last ``n`` rows at most.
 
-    The sum is the difference of two exact prefix sums: the emitting row's and
-    the one ``n`` rows earlier, found by an equi-join on (key, row number).
+    Each sum adds up its own rows, so an infinite value leaves with its row. A
+    key's rows are cut into stretches, and a row near the end of one is also
+    given to the next, where windows still reach back to it.
     """
-    numbered = row_numbers(df, key, order, value, blocks)
-    emit = numbered.filter(F.col("row_no") % slide == 0).alias("e")
-    base = numbered.select(
-        F.col(key).alias("_k"), (F.col("row_no") + n).alias("_r"),
-        F.col("_csum").alias("_bsum"), F.col("_cvalid").alias("_bvalid"),
-    )
-    joined = emit.join(base, (F.col(key) == F.col("_k")) & (F.col("row_no") == F.col("_r")), "left")
-    valid = F.col("_cvalid") - F.coalesce(F.col("_bvalid"), F.lit(0))
-    total = F.coalesce(F.col("_csum"), F.lit(0).cast(EXACT_SUM_TYPE)) - F.coalesce(F.col("_bsum"), F.lit(0).cast(EXACT_SUM_TYPE))
-    return joined.select(
-        order, key, "row_no",
-        F.least(F.col("row_no"), F.lit(n)).cast("long").alias("n_rows"),
-        F.when(valid > 0, total).cast("double").alias(f"sum_{value}"),
-    )
+    numbered = row_numbers(df, key, order, blocks).select(order, key, value, "row_no")
+    own = F.floor((F.col("row_no") - 1) / STRETCH_ROWS)
+    reach = F.floor((F.col("row_no") + n - 2) / STRETCH_ROWS)
+    spread = numbered.select("*", own.alias("_own"), F.explode(F.sequence(own, reach)).alias("_stretch"))
+    last = Window.partitionBy(key, "_stretch").orderBy("row_no").rowsBetween(1 - n, Window.currentRow)
+    summed = spread.withColumn(f"sum_{value}", valid_sum(value).over(last))
+    return summed.where((F.col("_own") == F.col("_stretch")) & (F.col("row_no") % slide == 0)).select(
+        order, key, "row_no", F.least(F.col("row_no"), F.lit(n)).cast("long").alias("n_rows"), f"sum_{value}")
 
 
 def sessions(df: DataFrame, key: str, time: str, order: str | None = None, gap_minutes: int = 30,

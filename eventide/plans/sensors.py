@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import bounded_exact_sum, exact_sum, utc_day_of_seconds, valid_number
+from eventide.functions.columns import utc_day_of_seconds, valid_number, valid_sum
 from eventide.operators import alerts, dedupe, ingest, joins, rolling, routing, scan, windows
 from eventide.tables import read_table
 
@@ -110,12 +110,11 @@ def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling.running_total(readings(spark, base_dir))
 
 
-EXACT = "::DECIMAL(38,6)"
 VALID = "CASE WHEN NOT (temp::VARCHAR = 'nan') THEN temp END"
 W_RUN = "OVER (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
 RUNNING_SUM_SQL = f"""
-SELECT seq, sensor_id, first(ts) {W_RUN} AS ts, (sum(({VALID}){EXACT}) {W_RUN})::DOUBLE AS sum_temp FROM readings
+SELECT seq, sensor_id, first(ts) {W_RUN} AS ts, (sum({VALID}) {W_RUN})::DOUBLE AS sum_temp FROM readings
 """
 
 
@@ -165,7 +164,7 @@ def final_sensor_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 FINAL_SENSOR_AGGREGATES_SQL = f"""
 SELECT sensor_id, count(*) AS n_rows, arg_min(ts, seq) AS first_ts,
-  sum(({VALID}){EXACT})::DOUBLE AS sum_temp, max({VALID}) AS max_temp, min({VALID}) AS min_temp,
+  sum({VALID})::DOUBLE AS sum_temp, max({VALID}) AS max_temp, min({VALID}) AS min_temp,
   -max(CASE WHEN NOT (temp::VARCHAR = 'nan') THEN {{'v': temp, 't': -seq}} END).t AS max_seq,
   -min(CASE WHEN NOT (temp::VARCHAR = 'nan') THEN {{'v': temp, 't': -seq}} END).t AS min_seq
 FROM readings GROUP BY sensor_id
@@ -284,13 +283,13 @@ def sensor_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     v = valid_number("temp")
     return r.groupBy("sensor_id", utc_day_of_seconds("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_valid"), F.min(v).alias("min_temp"),
-        F.max(v).alias("max_temp"), (exact_sum("temp").cast("double") / F.count(v)).alias("avg_temp"))
+        F.max(v).alias("max_temp"), (valid_sum("temp") / F.count(v)).alias("avg_temp"))
 
 
 SENSOR_DAILY_STATS_SQL = f"""
 SELECT sensor_id, to_timestamp(ts)::DATE AS day, count(*) AS n_rows, count({VALID}) AS n_valid,
   min({VALID}) AS min_temp, max({VALID}) AS max_temp,
-  sum(({VALID}){EXACT})::DOUBLE / count({VALID}) AS avg_temp
+  sum({VALID})::DOUBLE / count({VALID}) AS avg_temp
 FROM readings GROUP BY ALL
 """
 
@@ -364,7 +363,7 @@ def tumbling_ingest_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and 10 s tumbling window of arrival time: temperature sum and rows."""
     r = readings(spark, base_dir)
     return windows.time_window(r, F.col("ingest_ts"), "10 seconds", None, ["sensor_id"], {
-        "sum_temp": bounded_exact_sum("temp"), "n_rows": F.count(F.lit(1))})
+        "sum_temp": valid_sum("temp"), "n_rows": F.count(F.lit(1))})
 
 
 US = "epoch_us(ingest_ts)"
@@ -372,7 +371,7 @@ US = "epoch_us(ingest_ts)"
 TUMBLING_INGEST_TIME_SQL = f"""
 SELECT sensor_id, make_timestamp(({US} // 10000000) * 10000000) AS window_start,
   make_timestamp(({US} // 10000000) * 10000000 + 10000000) AS window_end,
-  sum(({VALID}){EXACT})::DOUBLE AS sum_temp, count(*) AS n_rows
+  sum({VALID})::DOUBLE AS sum_temp, count(*) AS n_rows
 FROM readings GROUP BY sensor_id, {US} // 10000000
 """
 
@@ -395,10 +394,10 @@ FROM ({SLIDES_SQL}) GROUP BY sensor_id, ws
 
 def processing_time_sliding_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, 10 s windows of arrival time every 2 s: temperature sum and rows."""
-    return _sliding(readings(spark, base_dir), {"sum_temp": bounded_exact_sum("temp"), "n_rows": F.count(F.lit(1))})
+    return _sliding(readings(spark, base_dir), {"sum_temp": valid_sum("temp"), "n_rows": F.count(F.lit(1))})
 
 
-PROCESSING_TIME_SLIDING_SUM_SQL = _sliding_sql(f"sum(({VALID}){EXACT})::DOUBLE AS sum_temp, count(*) AS n_rows")
+PROCESSING_TIME_SLIDING_SUM_SQL = _sliding_sql(f"sum({VALID})::DOUBLE AS sum_temp, count(*) AS n_rows")
 
 
 def window_max(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,10 +411,10 @@ WINDOW_MAX_SQL = _sliding_sql(f"max({VALID}) AS max_temp, arg_min(ts, seq) AS fi
 
 def window_sum_last(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, sliding 10 s / 2 s windows of arrival time: temperature sum, last arrival's ts."""
-    return _sliding(readings(spark, base_dir), {"sum_temp": bounded_exact_sum("temp"), "last_ts": F.max_by("ts", "seq")})
+    return _sliding(readings(spark, base_dir), {"sum_temp": valid_sum("temp"), "last_ts": F.max_by("ts", "seq")})
 
 
-WINDOW_SUM_LAST_SQL = _sliding_sql(f"sum(({VALID}){EXACT})::DOUBLE AS sum_temp, arg_max(ts, seq) AS last_ts")
+WINDOW_SUM_LAST_SQL = _sliding_sql(f"sum({VALID})::DOUBLE AS sum_temp, arg_max(ts, seq) AS last_ts")
 
 
 def session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,7 +423,7 @@ def session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     s = windows.sessions(r, "sensor_id", "ingest_ts", "seq", 30)
     return s.groupBy("sensor_id", F.col("session_start").alias("window_start")).agg(
         (F.max("ingest_ts") + F.expr("INTERVAL 30 MINUTES")).alias("window_end"),
-        F.count(F.lit(1)).alias("n_rows"), windows.exact_sum_of("temp").alias("sum_temp"))
+        F.count(F.lit(1)).alias("n_rows"), valid_sum("temp").alias("sum_temp"))
 
 
 SESSION_WINDOWS_SQL = f"""
@@ -432,7 +431,7 @@ WITH g AS (SELECT *, CASE WHEN lag(ingest_ts) OVER w IS NULL OR ingest_ts > lag(
   THEN 1 ELSE 0 END AS new FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY ingest_ts, seq)),
 s AS (SELECT *, sum(new) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT sensor_id, min(ingest_ts) AS window_start, max(ingest_ts) + INTERVAL 30 MINUTE AS window_end, count(*) AS n_rows,
-  sum(({VALID}){EXACT})::DOUBLE AS sum_temp FROM s GROUP BY sensor_id, sid
+  sum({VALID})::DOUBLE AS sum_temp FROM s GROUP BY sensor_id, sid
 """
 
 
@@ -443,7 +442,7 @@ def count_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 COUNT_TUMBLING_SQL = f"""
 WITH n AS (SELECT *, (row_number() OVER (PARTITION BY sensor_id ORDER BY seq) - 1) // 10 AS block FROM readings)
-SELECT sensor_id, block, min(seq) AS first_seq, max(seq) AS last_seq, sum(({VALID}){EXACT})::DOUBLE AS sum_temp
+SELECT sensor_id, block, min(seq) AS first_seq, max(seq) AS last_seq, sum({VALID})::DOUBLE AS sum_temp
 FROM n GROUP BY sensor_id, block HAVING count(*) = 10
 """
 
@@ -456,7 +455,7 @@ def count_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
 COUNT_SLIDING_SQL = f"""
 WITH n AS (SELECT seq, sensor_id, row_number() OVER w AS row_no,
   count(*) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS n_rows,
-  (sum(({VALID}){EXACT}) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))::DOUBLE AS sum_temp
+  (sum({VALID}) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))::DOUBLE AS sum_temp
   FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
 SELECT seq, sensor_id, row_no, n_rows, sum_temp FROM n WHERE row_no % 2 = 0
 """
@@ -484,7 +483,7 @@ f AS (SELECT "offset", line, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',')
   ELSE string_split(rtrim(line, ','), ',') END AS f FROM d),
 t AS (SELECT "offset", line, f, len(f) AS n, f[1] AS sensor_id, trim(f[2], ' ') AS ts_txt, trim(f[3], ' ') AS temp_txt FROM f),
 p AS (SELECT *, CASE WHEN regexp_full_match(ts_txt, '[+-]?[0-9]+') THEN TRY_CAST(ts_txt AS BIGINT) END AS ts,
-  regexp_full_match(temp_txt, '[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)') AS temp_ok FROM t)
+  regexp_full_match(temp_txt, 'NaN|-?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS temp_ok FROM t)
 SELECT "offset", line, sensor_id, ts,
   CASE WHEN temp_ok THEN coalesce(TRY_CAST(temp_txt AS DOUBLE),
     CASE WHEN temp_txt LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END) END AS temp,

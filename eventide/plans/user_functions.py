@@ -45,4 +45,4 @@ def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     r = read_table(spark, base_dir, "readings").select("seq", "sensor_id", "temp", "ingest_ts")
     return udf.window_apply(r, ["sensor_id"], "ingest_ts", 10, 2, window_summary,
                             "sensor_id string, window_start timestamp, window_end timestamp, n_rows long, "
-                            "sum_temp double, first_seq long, last_seq long")
+                            "sum_temp double, first_seq long, last_seq long", order="seq")

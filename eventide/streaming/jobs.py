@@ -98,15 +98,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, typed_path: str, rejects
     for path in (typed_path, rejects_path):
         if not path_exists(spark, path):
             continue
-        old = spark.read.parquet(path).filter(F.col("offset_block").between(lo, hi)).select(order)
+        old = spark.read.schema(f"{order} long, offset_block long").parquet(path).filter(F.col("offset_block").between(lo, hi)).select(order)
         seen = old if seen is None else seen.unionByName(old)
     fresh = parsed if seen is None else parsed.join(seen.distinct(), order, "left_anti")
     fresh = fresh.persist()
     try:
         typed = ingest.accepted_readings(fresh, keep=(order, "offset_block"))
         rejects = ingest.rejected_lines(fresh, keep=(order, "line", "offset_block"))
-        typed.write.mode("append").partitionBy("offset_block").parquet(typed_path)
-        rejects.write.mode("append").partitionBy("offset_block").parquet(rejects_path)
+        for rows, path in ((typed, typed_path), (rejects, rejects_path)):
+            if not rows.isEmpty():  # an empty write would leave a table without partitions
+                rows.write.mode("append").partitionBy("offset_block").parquet(path)
     finally:
         fresh.unpersist()
 

@@ -216,21 +216,21 @@ def count_windows_stream(stream: DataFrame, kind: str = "tumbling", key: str = "
     ``tumbling``: every full block of ``n`` consecutive rows gives (key, block,
     first and last arrival, value sum); an unfinished block waits in state.
     ``sliding``: every ``slide``-th row gives (arrival, key, row number, rows in
-    the window, value sum) over the last ``n`` rows at most. Sums are exact
-    (integer millionths), as in the batch forms.
+    the window, value sum) over the last ``n`` rows at most. Each sum adds up
+    its own rows, as in the batch forms.
     """
     if kind == "tumbling":
         out_schema = f"{key} string, block long, first_{order} long, last_{order} long, sum_{value} double"
     else:
         out_schema = f"{order} long, {key} string, row_no long, n_rows long, sum_{value} double"
-    state_schema = "count long, tail_order array<long>, tail_units array<long>"
+    state_schema = "count long, tail_order array<long>, tail_values array<double>"
 
     def units(v):
-        return None if v is None or (isinstance(v, float) and np.isnan(v)) else int(round(v * 1_000_000))
+        return None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
 
     def total(us):
         kept = [u for u in us if u is not None]
-        return sum(kept) / 1_000_000 if kept else None
+        return sum(kept) if kept else None
 
     def fold(k, pdfs, state: GroupState):
         count, t_order, t_units = (state.get if state.exists else (0, [], []))

@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EXACT_SUM_TYPE
 from eventide.operators import scan
 from eventide.plans import friends, sensors, sinks, user_functions, words
 from tests.compare import assert_same, normalized
@@ -39,7 +38,7 @@ def test_prefix_scan_equals_a_fold(spark, seed, blocks, parts, n_small):
             for i in range(500)]
     df = spark.createDataFrame(rows, "seq long, k string, v double").repartition(parts)
     out = scan.prefix_scan(df, ["k"], ["seq"], [
-        scan.running_sum("s", F.col("v").cast(EXACT_SUM_TYPE)),
+        scan.running_sum("s", F.col("v").cast("decimal(38,6)")),
         scan.running_count("n"),
         scan.previous_value("p", F.struct(F.col("v").alias("v"))),
         scan.running_max("b", F.when(F.col("v").isNotNull(), F.struct(F.col("v").alias("v"), (-F.col("seq")).alias("t")))),
