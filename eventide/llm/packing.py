@@ -82,7 +82,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, doc_id:
     def run(batches):
         own = encoder(tokenizer)
         ends_in = [i for t, i in own.vocabulary.items() if t[-1] in ".!?Ċ"]
-        sentence_end = np.zeros(max(*own.vocabulary.values(), end_id) + 1, bool)
+        sentence_end = np.zeros(max(*own.tokenizer.get_vocab().values(), end_id) + 1, bool)
         sentence_end[ends_in] = True
         next_id = TaskContext.get().partitionId() << 33
         # What waits: ids, and of each document its name, whole size and how much has gone out before.
