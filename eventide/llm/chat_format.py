@@ -66,12 +66,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     parents = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("above"))
     step = saved(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
                  .join(parents, ["tree", "parent"], "left").select("tree", "node", "above", "score"), "replies")
-    steps, most = [step], step.count()
-    while (2 ** len(steps) <= 2 * most) and not step.where(F.col("above").isNotNull()).isEmpty():
+    steps, replies = [step], step.where(F.col("above").isNotNull()).count()
+    longest = replies + 1
+    while replies and 2 ** len(steps) <= 2 * longest:
         further = step.select("tree", F.col("node").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
         step = saved(step.join(further, ["tree", "above"], "left").select(
             "tree", "node", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")), "replies")
         steps.append(step)
+        replies = step.where(F.col("above").isNotNull()).count()
 
     answered = steps[0].where(F.col("above").isNotNull()).select("tree", F.col("above").alias("node")).distinct()
     ends = step.where(F.col("above").isNull()).join(answered, ["tree", "node"], "left_anti")
@@ -79,8 +81,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = ranked.where(F.col("rank") <= branches).select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up"))
     for k in range(len(steps) - 2, -1, -1):
         jump = steps[k].where(F.col("above").isNotNull()).select("tree", "node", "above")
-        path = saved(path.unionByName(path.join(jump, ["tree", "node"]).select(
-            "tree", "leaf", F.col("above").alias("node"), (F.col("up") + 2**k).alias("up"))), "path")
+        path = path.unionByName(path.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", F.col("above").alias("node"), (F.col("up") + 2**k).alias("up")))
+        if k % 2 == 0:  # two steps a table: half as many jobs, and little is computed twice
+            path = saved(path, "path")
     return path
 
 
