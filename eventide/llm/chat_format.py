@@ -66,17 +66,19 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     parents = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("above"))
     step = saved(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
                  .join(parents, ["tree", "parent"], "left").select("tree", "node", "above", "score"), "replies")
-    steps, replies = [step], step.where(F.col("above").isNotNull()).count()
+    rooted, open_ = step.where(F.col("above").isNull()), step.where(F.col("above").isNotNull())
+    steps, replies = [step], open_.count()
     longest = replies + 1
-    while replies and 2 ** len(steps) <= 2 * longest:
-        further = step.select("tree", F.col("node").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
-        step = saved(step.join(further, ["tree", "above"], "left").select(
-            "tree", "node", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")), "replies")
+    while replies and 2 ** len(steps) <= 2 * longest:  # only messages that have not reached their first one go on
+        further = rooted.unionByName(open_).select("tree", F.col("node").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
+        step = saved(open_.join(further, ["tree", "above"]).select(
+            "tree", "node", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score")), "replies")
         steps.append(step)
-        replies = step.where(F.col("above").isNotNull()).count()
+        rooted, open_ = rooted.unionByName(step.where(F.col("above").isNull())), step.where(F.col("above").isNotNull())
+        replies = open_.count()
 
     answered = steps[0].where(F.col("above").isNotNull()).select("tree", F.col("above").alias("node")).distinct()
-    ends = step.where(F.col("above").isNull()).join(answered, ["tree", "node"], "left_anti")
+    ends = rooted.join(answered, ["tree", "node"], "left_anti")
     ranked = ends.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "node")))
     path = ranked.where(F.col("rank") <= branches).select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up"))
     for k in range(len(steps) - 2, -1, -1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -189,3 +190,27 @@ def test_best_reply_path_and_escapes(spark):
     assert chat_format.read_back(out[1].formatted) == [("user", "q"), ("assistant", tricky), ("user", "")]
     assert [chat_format.unescaped(out[1].formatted[s.start:s.start + s.length]) for s in out[1].loss] == [tricky]
     assert chat_format.read_back(out[2].formatted) == [("", "")]
+
+
+def test_best_paths_equal_walking_up_from_every_last_reply(spark):
+    # Made-up reply trees; two messages answer each other in a circle, one answers a missing message.
+    rng = random.Random(3)
+    rows = [(99, 1, 2, 1.0), (99, 2, 1, 1.0), (98, 5, 77, 1.0)]
+    for tree in range(12):
+        for node in range(rng.randint(1, 40)):
+            parent = None if not node else node - 1 if rng.random() < 0.8 else rng.randrange(node)
+            rows.append((tree, node, parent, float(rng.randint(0, 5))))
+    trees: dict = {}
+    for tree, node, parent, score in rows:
+        trees.setdefault(tree, {})[node] = parent, score
+    expected = set()
+    for tree, nodes in trees.items():
+        paths = []
+        for leaf in nodes.keys() - {parent for parent, _ in nodes.values()}:
+            path = [leaf]
+            while nodes[path[-1]][0] in nodes:
+                path.append(nodes[path[-1]][0])
+            paths.append((-sum(nodes[n][1] for n in path), leaf, path))
+        expected |= {(tree, leaf, node, up) for _, leaf, path in sorted(paths)[:2] for up, node in enumerate(path)}
+    found = chat_format.best_paths(spark.createDataFrame(rows, "tree long, node long, parent long, score double"), branches=2)
+    assert {(r.tree, r.leaf, r.node, r.up) for r in found.collect()} == expected
