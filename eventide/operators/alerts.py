@@ -15,18 +15,19 @@ from eventide.operators import scan
 
 
 def jump_alerts(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temp",
-                threshold: float = 5.0, blocks: int | None = None) -> DataFrame:
+                threshold: float = 5.0, blocks: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose value differs from the key's previous row by more than ``threshold``.
 
     Every row is the next row's previous, whatever its value; a step touching
     a null or NaN is silent, and a key's first row never alerts. The difference
-    is taken in doubles. Output: order, key, ``prev_<value>``, value.
+    is taken in doubles. Output: order, key, ``prev_<value>``, value and the
+    columns in ``keep``.
     """
     prev = F.struct(F.col(value).alias("v"))
     res = scan.prefix_scan(df, [key], [order], [scan.previous_value("_prev", prev)], blocks=blocks)
     p, c = valid_number(F.col("_prev.v")), valid_number(value)
     return res.filter(p.isNotNull() & c.isNotNull() & (F.abs(c - p) > threshold)).select(
-        order, key, F.col("_prev.v").alias(f"prev_{value}"), value
+        order, key, F.col("_prev.v").alias(f"prev_{value}"), value, *keep
     )
 
 

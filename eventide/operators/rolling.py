@@ -34,13 +34,13 @@ def running_total(df: DataFrame, key: str = "sensor_id", order: str = "seq", val
 
 def running_extreme(df: DataFrame, kind: str = "max", key: str = "sensor_id", order: str = "seq",
                     value: str = "temp", carry: str = "ts", out: str | None = None,
-                    blocks: int | None = None, bounds: tuple | None = None) -> DataFrame:
+                    blocks: int | None = None, layout: scan.Layout | None = None) -> DataFrame:
     """Per key and row: the highest (``kind='max'``) or lowest valid value so far; ``carry`` from the first row."""
     out = out or f"{kind}_{value}"
     v = valid_number(value)
     part = scan.running_max(out, v) if kind == "max" else scan.running_min(out, v)
     res = scan.prefix_scan(df, [key], [order], [part, scan.first_value("_first", F.col(carry))], blocks=blocks,
-                           bounds=bounds)
+                           layout=layout)
     return res.select(order, key, F.col("_first").alias(carry), F.col(out))
 
 

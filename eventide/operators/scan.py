@@ -10,8 +10,8 @@ task, so a key holding a third of a 100 TB input would be one 33 TB task.
    (``seq``, or a time). The running value is computed inside each
    ``(key, block)`` with a window, so a hot key is spread over as many tasks
    as it has blocks; a key no bigger than one block's share is one block.
-2. Each ``(key, block)`` is summarised by a partial-aggregating ``groupBy``;
-   the summary has at most one row per block and key.
+2. Each block of a hot key is summarised by a partial-aggregating ``groupBy``;
+   the summary has a row per block, however many other keys there are.
 3. A window over the summary (per key, ordered by block) carries the value
    of all earlier blocks; it is joined back on ``(key, block)`` and combined
    with the in-block value.
@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BLOCK = "_blk"
 ORDER = "_ord"
@@ -166,65 +167,59 @@ def default_blocks(df: DataFrame) -> int:
     return max(4 * shuffle, 32)
 
 
-def value_range(df: DataFrame, col: Column) -> tuple[int | None, int | None]:
-    """(min, max) of a numeric column: one small aggregate, two scalars to the driver."""
-    lo, hi = df.select(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return (None if lo is None else int(lo), None if hi is None else int(hi))
+@dataclass(frozen=True)
+class Layout:
+    """How a scan cuts its input: the keys that are cut into blocks, each with its first block's start and a block's width.
+
+    ``hot`` has a row (key values, start, width) per such key. Together they have
+    at most twice as many blocks as asked for, whatever the number of keys.
+    """
 
+    schema: StructType
+    hot: list[tuple]
 
-def hot_keys(df: DataFrame, keys: Sequence[str], total: int, blocks: int) -> list[tuple]:
-    """Keys holding more rows than one block's share (``total / blocks``).
 
-    At most ``blocks`` keys can qualify, so the list reaching the driver is
-    bounded by the block count, not by the data.
-    """
-    threshold = max(1, total // blocks)
-    rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
-            .select(*keys).limit(blocks + 1).collect())
-    return [tuple(r) for r in rows]
-
-
-def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
-    if not values:
-        return F.lit(False)
-    if len(keys) == 1:
-        return F.coalesce(F.col(keys[0]).isin([v[0] for v in values]), F.lit(False))
-    probe = F.struct(*[F.col(k) for k in keys])
-    literals = [F.struct(*[F.lit(x).alias(k) for k, x in zip(keys, v)]) for v in values]
-    return F.coalesce(probe.isin(literals), F.lit(False))
-
-
-def with_blocks(df: DataFrame, block_by: Column, blocks: int | None = None,
-                bounds: tuple[int | None, int | None] | None = None,
-                keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``_blk``: equal-width ranges of ``block_by`` (a numeric column rising with scan order).
-
-    ``bounds`` is the value range of ``block_by`` (any range covering it will
-    do); when it is not given it is measured on ``df``. Pass it when ``df`` is
-    costly to compute (a join or a previous scan), measured on the raw source,
-    so the upstream plan is not run once more just for two numbers.
-
-    With ``keys`` and no ``bounds``, only hot keys (see ``hot_keys``) are cut
-    into blocks; every other key stays in block 0, so the block summary has
-    about one row per key instead of one per key and block.
+def measure(df: DataFrame, keys: Sequence[str], block_by: Column, blocks: int | None = None) -> Layout:
+    """Find the keys with more rows than one block's share, and their ranges of ``block_by``, in one grouped pass.
+
+    Fewer than ``blocks`` keys can hold more than that share, so the rows that
+    reach the driver are bounded by the block count, not by the data.
     """
     n = blocks or default_blocks(df)
-    hot = None
-    if bounds is None:
-        lo, hi, total = df.select(F.min(block_by), F.max(block_by), F.count(F.lit(1))).first()
-        if keys and lo is not None:
-            hot = hot_keys(df, keys, int(total), n)
+    values = df.select(*keys, block_by.alias("_by"))
+    schema = StructType([StructField(f"_cut_key{i}", values.schema[k].dataType) for i, k in enumerate(keys)]
+                        + [StructField("_cut_start", LongType()), StructField("_cut_width", LongType())])
+    found = [F.count(F.lit(1)).alias("_n"), F.min("_by").alias("_lo"), F.max("_by").alias("_hi")]
+    if keys:
+        sizes = values.groupingSets([list(keys), []], *keys).agg(F.grouping_id().alias("_all"), *found)
+        rows = sizes.orderBy(F.desc("_n")).limit(n + 1).collect()
+        total = max((r["_n"] for r in rows if r["_all"]), default=0)
+        large = [r for r in rows if not r["_all"] and r["_n"] > max(1, total // n)]
+    else:
+        large = values.agg(*found).collect()
+        total = large[0]["_n"]
+    hot = []
+    for r in large:
+        if r["_lo"] is not None:
+            share = math.ceil(r["_n"] * n / total)
+            hot.append((*[r[k] for k in keys], int(r["_lo"]), max(1, math.ceil((int(r["_hi"]) - int(r["_lo"]) + 1) / share))))
+    return Layout(schema, hot)
+
+
+def with_blocks(df: DataFrame, keys: Sequence[str], block_by: Column, layout: Layout) -> DataFrame:
+    """Add ``_blk``: the row's range of ``block_by`` if its key is cut into blocks, else null."""
+    if not layout.hot:
+        return df.withColumn(BLOCK, F.lit(None).cast("long"))
+    if keys:
+        # Fewer rows than blocks, see measure().
+        hot = F.broadcast(df.sparkSession.createDataFrame(layout.hot, layout.schema))
+        df_cut = df.join(hot, [F.col(k) == F.col(f"_cut_key{i}") for i, k in enumerate(keys)], "left")
+        start, width = F.col("_cut_start"), F.col("_cut_width")
     else:
-        lo, hi = bounds
-    if lo is None:
-        return df.withColumn(BLOCK, F.lit(0).cast("long"))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / n))
-    # Values outside the given range still land in a valid (first or last) block.
-    blk = F.floor((block_by - F.lit(int(lo))) / F.lit(width)).cast("long")
-    blk = F.least(F.greatest(blk, F.lit(0)), F.lit(n - 1)).cast("long")
-    if hot is not None:
-        blk = F.when(_is_one_of(keys, hot), blk).otherwise(F.lit(0).cast("long"))
-    return df.withColumn(BLOCK, blk)
+        df_cut, (start, width) = df, map(F.lit, layout.hot[0])
+    # A row without a value of block_by comes first in the order, so it belongs to the first block.
+    block = F.when(width.isNotNull(), F.coalesce(F.floor((block_by - start) / width).cast("long"), F.lit(0)))
+    return df_cut.select(*[F.col(c) for c in df.columns], block.alias(BLOCK))
 
 
 def prefix_scan(
@@ -234,32 +229,35 @@ def prefix_scan(
     parts: Sequence[Part],
     block_by: Column | None = None,
     blocks: int | None = None,
-    bounds: tuple[int | None, int | None] | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Add one column per part: the running quantity per key in ``order``.
 
     ``order`` must be unique within a key; ``block_by`` (default: the first
     order column) must never decrease along it. With no keys the scan runs
-    over all rows at once, still in parallel blocks. Key columns must not be
-    null; coalesce them first if they can be.
+    over all rows at once, still in parallel blocks.
+
+    ``layout`` is measured on ``df`` unless given. Pass one measured on the raw
+    source where ``df`` is costly to compute; it changes the blocks, not the result.
     """
     keys = list(keys)
     order = list(order)
     block_by = F.col(order[0]) if block_by is None else block_by
-    base = with_blocks(df, block_by, blocks, bounds, keys).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
+    layout = layout or measure(df, keys, block_by, blocks)
+    base = with_blocks(df, keys, block_by, layout).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
 
     wl = Window.partitionBy(*keys, BLOCK).orderBy(*[F.col(c) for c in order])
     local = base.select("*", *[p.local(wl).alias(f"_l_{p.name}") for p in parts])
+    columns = [F.col(c) for c in df.columns]
+    if not layout.hot:
+        return local.select(*columns, *[p.combine(F.lit(None), F.col(f"_l_{p.name}")).alias(p.name) for p in parts])
 
-    summary = base.groupBy(*keys, BLOCK).agg(*[p.block.alias(f"_b_{p.name}") for p in parts])
+    # Only keys cut into blocks have anything to carry from one block to the next.
+    summary = base.where(F.col(BLOCK).isNotNull()).groupBy(*keys, BLOCK).agg(*[p.block.alias(f"_b_{p.name}") for p in parts])
     wp = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
     carry = summary.select(*keys, BLOCK, *[p.carry(F.col(f"_b_{p.name}"), wp).alias(f"_c_{p.name}") for p in parts])
 
     # Plain equality keeps the join on the (key, block) partitioning the window
     # already produced, so the large side is not shuffled again.
-    joined = local.join(carry, [*keys, BLOCK], "inner")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[p.combine(F.col(f"_c_{p.name}"), F.col(f"_l_{p.name}")).alias(p.name) for p in parts],
-    )
-    return out
+    joined = local.join(carry, [*keys, BLOCK], "left")
+    return joined.select(*columns, *[p.combine(F.col(f"_c_{p.name}"), F.col(f"_l_{p.name}")).alias(p.name) for p in parts])

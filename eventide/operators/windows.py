@@ -158,14 +158,14 @@ def sessions(df: DataFrame, key: str, time: str, order: str | None = None, gap_m
     than ``gap_minutes`` to the previous row starts a new session, an equal gap does not."""
     order_cols = [time] + ([order] if order else [])
     block_by = F.unix_micros(F.col(time))
-    # Both passes cut blocks from the same time range, measured once on the input.
-    bounds = scan.value_range(df, block_by)
+    # Both passes cut the same blocks, measured once on the input.
+    layout = scan.measure(df, [key], block_by, blocks)
     prev = scan.prefix_scan(df, [key], order_cols,
                             [scan.previous_value("_prev", F.struct(F.col(time).alias("t")))],
-                            block_by=block_by, blocks=blocks, bounds=bounds)
+                            block_by=block_by, layout=layout)
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     flagged = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col(time) > F.col("_prev.t") + gap), F.col(time))
     ).drop("_prev")
     return scan.prefix_scan(flagged, [key], order_cols, [scan.running_max("session_start", F.col("_start"))],
-                            block_by=block_by, blocks=blocks, bounds=bounds).drop("_start")
+                            block_by=block_by, layout=layout).drop("_start")

@@ -207,7 +207,7 @@ WHERE prev_ingest IS NOT NULL AND ingest_ts < prev_ingest + INTERVAL 10 SECOND
 def daily_jump_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump alerts per sensor and UTC day: count, upward count and the largest jump."""
     r = readings(spark, base_dir)
-    a = alerts.jump_alerts(r).join(r.select("seq", "ts"), "seq")
+    a = alerts.jump_alerts(r, keep=("ts",))
     return a.groupBy("sensor_id", utc_day_of_seconds("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
         F.count(F.when(F.col("temp") > F.col("prev_temp"), 1)).alias("n_up"),
@@ -510,9 +510,9 @@ FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL GROUP BY reason
 def running_min_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and accepted line, in offset order: lowest temperature so far, first row's ts."""
     typed = reading_line_ingest(spark, base_dir)
-    # Block bounds from the raw offsets, so the parse and dedupe run only once.
-    bounds = scan.value_range(read_table(spark, base_dir, "reading_lines"), F.col("offset"))
-    return rolling.running_extreme(typed, "min", order="offset", bounds=bounds)
+    # Blocks measured on the raw lines, so the parse and dedupe need not run once more.
+    ids = read_table(spark, base_dir, "reading_lines").select(F.substring_index("line", ",", 1).alias("sensor_id"), "offset")
+    return rolling.running_extreme(typed, "min", order="offset", layout=scan.measure(ids, ["sensor_id"], F.col("offset")))
 
 
 RUNNING_MIN_FROM_LINES_SQL = f"""

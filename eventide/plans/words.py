@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import scan, text
+from eventide.operators import text
 from eventide.sources import files
 from eventide.tables import read_table
 
@@ -55,9 +55,7 @@ ORDER BY n DESC, word LIMIT 20
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every token in (line, position) order, the count of its word so far."""
-    lines = text_lines(spark, base_dir)
-    bounds = scan.value_range(lines, F.col("line_id"))
-    return text.running_word_count(text.tokenize(lines, token="word"), bounds=bounds)
+    return text.running_word_count(text.tokenize(text_lines(spark, base_dir), token="word"))
 
 
 STREAMING_WORD_COUNT_SQL = f"""

@@ -224,9 +224,13 @@ def render_readings(df: DataFrame, order: str = "seq") -> DataFrame:
 
 
 def start_text_sink(rendered: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
-                    interval: str = "1 second") -> StreamingQuery:
-    """Write rendered lines as text files in one folder per bucket, committed with the checkpoint."""
-    return start_append(rendered.select("bucket", "line"), folder, checkpoint, available_now, interval,
+                    interval: str = "1 second", files: int = 4) -> StreamingQuery:
+    """Write rendered lines as text files in one folder per bucket, committed with the checkpoint.
+
+    Each micro-batch writes at most ``files`` files per bucket, however many tasks it has.
+    """
+    dealt = rendered.select("bucket", "line").repartition("bucket", F.pmod(F.xxhash64("line"), F.lit(files)))
+    return start_append(dealt, folder, checkpoint, available_now, interval,
                         partition_by=["bucket"], fmt="text")
 
 

@@ -142,3 +142,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
         assert {r["bucket"] for r in rendered if r["seq"] == 373760} == {"2024-03-10--02"}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_scan_summary_grows_with_blocks_not_keys(spark):
+    # One key holds half the rows, 3,000 keys hold one each.
+    df = spark.range(6000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    layout = scan.measure(df, ["k"], F.col("seq"), 16)
+    assert [row[0] for row in layout.hot] == ["hot"]
+    cut = scan.with_blocks(df, ["k"], F.col("seq"), layout).where(F.col(scan.BLOCK).isNotNull())
+    assert 1 < cut.select("k", scan.BLOCK).distinct().count() <= 32
+    even = scan.measure(df.where("seq % 2 = 1"), ["k"], F.col("seq"), 16)
+    assert even.hot == []
+    assert scan.measure(df.limit(0), ["k"], F.col("seq"), 16).hot == scan.measure(df.limit(0), [], F.col("seq"), 16).hot == []
+
+
+def test_scan_reads_its_input_twice_at_most(spark, small_dir):
+    plan = sensors.running_sum(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 2

@@ -125,6 +125,9 @@ def test_text_sink_writes_only_committed_files(spark, tmp_path):
     assert normalized([tuple(r) for r in back.collect()]) == normalized([tuple(r) for r in want.collect()])
     assert os.path.isdir(os.path.join(out, "_spark_metadata"))
     assert all(d.startswith(("bucket=", "_")) for d in os.listdir(out))
+    assert max(len([f for f in os.listdir(os.path.join(out, d)) if f.startswith("part-")]) for d in os.listdir(out) if d[0] == "b") <= 4
+    assert files.lines_found(jobs.render_readings(df), out).count() == 50
+    assert files.lines_found(jobs.render_readings(df.withColumn("ts", F.col("ts") + 1_000_000)), out).isEmpty()
 
 
 def test_folder_scan_numbers_lines_across_file_splits(spark, tmp_path):
