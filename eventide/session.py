@@ -35,10 +35,12 @@ def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised intermediates.
 
     A cluster names it in ``spark.checkpoint.dir``; it is only invented here
-    (as a fresh local folder) when the session leaves it unset, as in tests.
+    (as a fresh local folder) when a local session leaves it unset, as in tests.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
         path = tempfile.mkdtemp(prefix="eventide-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
