@@ -25,7 +25,7 @@ _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d)"
 _PHONE = (r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d\d[ .-]?\d(?:[ .-]\d\d){4}"
           r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)")
 _CARD = r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
-_SECRET = r"[0-9a-f]{32,64}(?![0-9A-Za-z])"
+_SECRET = r"[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 PERSONAL = rf"(?<![A-Za-z0-9._%+-])(?:{_MAIL}|{_SECRET}|{_IP}|{_DATE}|{_PHONE}|{_CARD})"
 
 #: Dates are permuted among the 270 x 270 days from this one on, up to August 2099.

@@ -160,6 +160,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[6:] == texts[6:]
 
 
+def test_secrets_in_either_case_become_pseudonyms(spark):
+    # Made-up keys.
+    secrets = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789ABCDEFabcdef" * 2]
+    rows = spark.createDataFrame([(i, f'TOKEN = "{s}"') for i, s in enumerate(secrets)], "doc_id long, text string")
+    for secret, row in zip(secrets, pseudonyms.pseudonymise(rows, "key").sort("doc_id").collect(), strict=True):
+        form = "".join("[0-9]" if c.isdigit() else "[a-f]" if c.islower() else "[A-F]" for c in secret)
+        assert re.fullmatch(f'TOKEN = "{form}"', row.text) and secret not in row.text
+
+
 def test_severity_on_held_out_texts(spark):
     # Made-up texts in which two invented words stand for insults.
     rng = np.random.default_rng(5)
