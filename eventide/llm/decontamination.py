@@ -3,8 +3,9 @@
 A window as long as a benchmark item gets a 64-bit SimHash of its words. Item
 fingerprints are indexed by 12 blocks of bits: two fingerprints that differ in
 at most 11 bits agree on at least one block, so the index returns every item
-within that radius. An item found so is confirmed by the exact weighted
-similarity of its five-word shingles and the window's.
+within that radius. An item found so is confirmed by the exact similarity of
+its five-word shingles and the window's, either plain or weighted: with weights,
+a difference in wording that many items share counts less.
 
 Only windows that share a shingle with some item can reach the similarity, so
 only those, aligned on that shingle, get a fingerprint.
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from eventide.llm.shingles import shingle_hashes, word_hashes
 from eventide.tables import read_table
@@ -43,9 +45,14 @@ def fingerprint(words: np.ndarray) -> int:
 
 
 class ItemIndex:
-    """The items of one pass: by shingle, by fingerprint block, and their shingle weights."""
+    """The items of one pass, by shingle and by fingerprint block.
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    ``shared`` has the shingles that several texts of the whole benchmark have,
+    in ascending order, and ``sharers`` the number of those texts.
+    """
+
+    def __init__(self, items: list[tuple[int, str | None]], shared: np.ndarray = np.empty(0, np.uint64), sharers: np.ndarray = np.empty(0, np.int64)):
+        self.shared, self.sharers = shared, sharers
         self.ids, self.sizes, self.shingles, prints, anchors = [], [], [], [], []
         for item_id, text in items:
             words = plain_words(text)
@@ -67,8 +74,6 @@ class ItemIndex:
         for i, p in enumerate(prints):
             for key in self._keys(p):
                 self.blocks[key].append(i)
-        shared = Counter(s for own in self.shingles for s in own)
-        self.weights = {s: 1 / n for s, n in shared.items()}
 
     @staticmethod
     def _keys(value: int) -> list[tuple[int, int]]:
@@ -79,11 +84,20 @@ class ItemIndex:
         near = np.unique(np.array([i for key in self._keys(value) for i in self.blocks.get(key, ())], np.int64))
         return near[np.bitwise_count(self.prints[near] ^ np.uint64(value)) <= RADIUS]
 
+    def weights(self, shingles: np.ndarray) -> np.ndarray:
+        """One over the number of benchmark texts that have a shingle; 1 for unknown ones."""
+        if not len(self.shared):
+            return np.ones(len(shingles))
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, 1 / self.sharers[at], 1.0)
+
     def similarity(self, item: int, window: Counter) -> float:
-        """Shared over joint weight of shingles; one that several items have weighs less."""
+        """Common over joint shingles, by number or by weight, whichever is more."""
         own = self.shingles[item]
-        both = sum(self.weights[s] * min(n, window[s]) for s, n in own.items())
-        return both / (sum(self.weights[s] * n for s, n in own.items()) + sum(self.weights.get(s, 1) * n for s, n in window.items()) - both)
+        joint = own | window
+        common, all_of = (np.array([side[s] for s in joint]) for side in (own & window, joint))
+        weights = self.weights(np.array(list(joint), np.uint64))
+        return max(common.sum() / all_of.sum(), (weights * common).sum() / (weights * all_of).sum())
 
     def items_in(self, text: str | None) -> list[int]:
         """The ids of the items that the text holds, in ascending order."""
@@ -106,6 +120,24 @@ class ItemIndex:
         return sorted(found)
 
 
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several texts of ``items`` have, in ascending order, and how many texts; equal wording counts once."""
+    def run(batches):
+        for batch in batches:
+            for text in batch.column("text"):
+                words = plain_words(text.as_py())
+                if len(words) >= SHINGLE:
+                    own = np.unique(shingle_hashes(words, SHINGLE)).view(np.int64)
+                    whole = np.full(len(own), xxh3_64_intdigest(words.tobytes()), np.uint64).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(whole)], ["shingle", "wording"])
+
+    pairs = items.select("text").mapInArrow(run, "shingle long, wording long").distinct()
+    counts = pairs.groupBy("shingle").count().where("count > 1").toArrow()
+    shared = counts.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shared)
+    return shared[order], counts.column("count").to_numpy()[order]
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per text: doc_id, the benchmark items it holds, and kept, which is true if it holds none.
 
@@ -115,13 +147,14 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     sized = items.select(F.col("item_id").cast("long"), "text").dropna()
     passes = 1 + int(sized.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // CHARS_PER_PASS
+    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(sized))
     out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.array().cast("array<long>").alias("items"))
     for k in range(passes):
         own = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct()
         index = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in own.collect()])
 
         def run(batches, index=index):
-            known = ItemIndex(index.value)
+            known = ItemIndex(index.value, *shared.value)
             for batch in batches:
                 found = [known.items_in(t.as_py()) + old for t, old in zip(batch.column("text"), batch.column("items").to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(found, pa.list_(pa.int64()))],

@@ -133,6 +133,31 @@ def test_benchmark_passages(spark):
     assert [r.kept for r in found] == [not r["items"] for r in found]
 
 
+def test_edited_copies_of_repeated_and_templated_items(spark, monkeypatch):
+    words = [f"w{i}" for i in range(50)]
+    edited = " ".join(words[:25] + ["new"] + words[26:])
+    twice = [(1, " ".join(words)), (2, " ".join(words).upper() + "!")]
+    template = [(10 + i, " ".join([f"v{k}" for k in range(49)] + [f"end{i}"])) for i in range(12)]
+    items = spark.createDataFrame(twice + template, "item_id long, text string")
+    texts = [edited, " ".join([f"v{k}" for k in range(49)] + ["other"]), " ".join(words[:25])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for chars in (decontamination.CHARS_PER_PASS, 500):
+        monkeypatch.setattr(decontamination, "CHARS_PER_PASS", chars)
+        found = [sorted(r["items"]) for r in decontamination.find_items(docs, items).sort("doc_id").collect()]
+        assert found == [[1, 2], list(range(10, 22)), []]
+
+
+def test_shared_wording_weighs_the_same_in_every_pass(spark, monkeypatch):
+    # Twelve questions share a long opening; the text has another opening, half of it new, before the same question.
+    opening = [f"o{k}" for k in range(16)]
+    asked = [[f"q{i}x{k}" for k in range(44)] for i in range(12)]
+    items = spark.createDataFrame([(i, " ".join(opening + q)) for i, q in enumerate(asked)], "item_id long, text string")
+    docs = spark.createDataFrame([(0, " ".join(opening[:4] + ["p"] + opening[5:9] + ["r"] + opening[10:] + asked[3]))], "doc_id long, text string")
+    for chars in (decontamination.CHARS_PER_PASS, 500):
+        monkeypatch.setattr(decontamination, "CHARS_PER_PASS", chars)
+        assert decontamination.find_items(docs, items).first()["items"] == [3]
+
+
 def test_fingerprint_index_misses_nothing_within_its_radius():
     words = np.random.default_rng(1).integers(0, 2**63, 400).tolist()
     index = decontamination.ItemIndex([(i, " ".join(map(str, words[i:i + 20]))) for i in range(300)])
