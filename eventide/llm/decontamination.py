@@ -13,6 +13,7 @@ only those, aligned on that shingle, get a fingerprint.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -33,9 +34,20 @@ _GATE_BITS = 22
 _LETTERS = bytes.maketrans(bytes(range(128)), bytes(c if chr(c).isalnum() else 0x20 for c in range(128)))
 
 
+#: The signs of Chinese and Japanese, or else one character of a script that puts no space between words: Han, kana, Bopomofo,
+#: Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese and Javanese.
+_UNSPACED = re.compile(
+    "[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+    "|([\u3005-\u3007\u3021-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f"
+    "\U00020000-\U0003ffff\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff\uaa60-\uaadf])")
+
+
 def plain_words(text: str | None) -> np.ndarray:
-    """Hashes of a text's words: in lower case, ASCII signs taken as space."""
-    return word_hashes((text or "").lower().encode().translate(_LETTERS).split())
+    """Hashes of a text's words: in lower case, signs taken as space; where a script has no spaces, each character is a word."""
+    lower = (text or "").lower()
+    if not lower.isascii():
+        lower = _UNSPACED.sub(r" \1 ", lower)
+    return word_hashes(lower.encode().translate(_LETTERS).split())
 
 
 def fingerprint(words: np.ndarray) -> int:

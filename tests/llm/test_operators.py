@@ -133,6 +133,14 @@ def test_benchmark_passages(spark):
     assert [r.kept for r in found] == [not r["items"] for r in found]
 
 
+def test_benchmark_passages_in_scripts_without_spaces(spark):
+    chinese, thai = "一个农民有十七只羊,除了九只以外都死了。他还剩下几只羊?", "ชาวนาคนหนึ่งมีแกะสิบเจ็ดตัวเหลือกี่ตัว"
+    items = spark.createDataFrame([(1, chinese), (2, thai), (3, "几只羊?")], "item_id long, text string")
+    texts = [f"请看下面的问题:{chinese}请回答", f"โจทย์{thai}ครับ", "他还剩下几只羊?", "今天天气很好,我们去公园散步吧。"]
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).sort("doc_id").collect()
+    assert [r["items"] for r in found] == [[1], [2], [], []]
+
+
 def test_edited_copies_of_repeated_and_templated_items(spark, monkeypatch):
     words = [f"w{i}" for i in range(50)]
     edited = " ".join(words[:25] + ["new"] + words[26:])
