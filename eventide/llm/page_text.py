@@ -24,8 +24,10 @@ from eventide.tables import read_table
 BLOCK_TAGS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol optgroup option p pre section
 select summary table tbody td tfoot th thead tr ul""".split())
+#: Elements whose content HTML reads as raw text up to their end tag, or else to the end of the page; it is no text of the page.
+RAW_TAGS = frozenset("script style noscript textarea iframe title".split())
 #: Elements whose content is no text of the page.
-SKIPPED_TAGS = frozenset("script style noscript template textarea iframe object svg math title".split())
+SKIPPED_TAGS = RAW_TAGS | {"template", "svg"}
 #: Elements that close by their own end tag, so that what they hold is known.
 NESTING_TAGS = frozenset("""article aside button details dialog div dl fieldset figure footer form header main menu nav ol section
 select table ul""".split())
@@ -59,6 +61,7 @@ def blocks_of(page: str) -> list[Block]:
     parts: list[tuple[str, bool]] = []
     stack: list[tuple[str, bool, bool]] = []  # tag, and whether what it holds is margin or article
     at, link, own_margin = 0, False, False
+    endless: set[str] = set()  # skipped tags without a further end tag
 
     def close() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
@@ -75,9 +78,14 @@ def blocks_of(page: str) -> list[Block]:
             continue
         tag, ends = m[2].lower(), bool(m[1])
         if tag in SKIPPED_TAGS:
-            if not ends and not m[3].endswith("/"):
+            if not ends and not m[3].endswith("/") and tag not in endless:
                 over = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-                at = over.end() if over else len(page)
+                if over:
+                    at = over.end()
+                elif tag in RAW_TAGS:
+                    at = len(page)
+                else:
+                    endless.add(tag)
         elif tag == "a":
             link = not ends
         elif tag == "br":

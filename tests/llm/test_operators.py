@@ -222,6 +222,13 @@ def test_main_text():
     assert [page_text.main_text(x) for x in (None, "", "<p>", "<", "<p class=\"x")] == ["", "", "", "", ""]
 
 
+def test_main_text_keeps_formulas_fallbacks_and_what_follows_an_open_element():
+    page = "<article><h1>Area</h1><p>It is <math><mi>a</mi><mo>=</mo><mn>7</mn></math> here.<p><object data=x>A plan of it</object><p>{}And more.</article>"
+    for tag, rest in (("", "And more."), ("<svg><path d=x>", "And more."), ("<template>", "And more."), ("<object>", "And more."),
+                      ("<math>", "And more."), ("<svg>no</svg>", "And more."), ("<script>", "")):
+        assert page_text.main_text(page.format(tag)) == f"Area\nIt is a=7 here.\nA plan of it\n{rest}".strip()
+
+
 def test_best_reply_path_and_escapes(spark):
     tricky = "\\n <|end|>\\ <\\|turn|>\n"  # made up to look like marks
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "poor", 0.1), (1, 3, 1, "assistant", tricky, 0.9), (1, 4, 3, "user", None, 0.5),
