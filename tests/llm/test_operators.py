@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventide.llm import (chat_format, decontamination, near_duplicates, packing, page_text, pseudonyms, quality_rules, token_counts,
                           token_files, toxicity)
 from eventide.llm.tokenizing import tokenizer_path
@@ -263,3 +264,24 @@ def test_best_paths_equal_walking_up_from_every_last_reply(spark):
         expected |= {(tree, leaf, node, up) for _, leaf, path in sorted(paths)[:2] for up, node in enumerate(path)}
     found = chat_format.best_paths(spark.createDataFrame(rows, "tree long, node long, parent long, score double"), branches=2)
     assert {(r.tree, r.leaf, r.node, r.up) for r in found.collect()} == expected
+
+
+def test_pipeline_decides_by_row_when_ids_are_missing_or_repeated(spark, tmp_path):
+    # Made-up texts in which two invented words stand for insults.
+    rng = np.random.default_rng(5)
+
+    def text(*insults: str) -> str:
+        return " ".join(rng.choice(["sun", "rain", "hill", "road", "tree"], 40).tolist() + list(insults))
+
+    labelled = [(i, text(*["grobnik", "zlumpt"][:i % 3])) for i in range(400)]
+    item, copy, named = " ".join(f"b{i}" for i in range(30)), text(), text()
+    odd = [(None, text("grobnik", "zlumpt")), (1000, text("grobnik", "zlumpt")), (1000, "clean"), (1001, copy), (1001, copy), (None, named), (1003, named),
+           (1002, named), (None, item), (1004, item), (1004, "also clean"), (None, None)]
+    spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in labelled], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(labelled + odd, "doc_id long, text string")
+    docs = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id is null or doc_id >= 1000")
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    docs = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(
+        [(1000, "clean"), (1001, copy), (1002, named), (1004, "also clean"), (None, None)])
