@@ -1,7 +1,8 @@
-"""Token counts of whole texts with a two-tier lookup and no shuffle of words.
+"""Token counts of whole texts with a two-tier lookup.
 
 The first tier is a compact table of the corpus's most frequent words and how
-many tokens each has; it is broadcast. The second is each worker's own cache of
+many tokens each has; it is broadcast. Finding these words takes one more read
+of the texts and a shuffle of each batch's most frequent words. The second is each worker's own cache of
 rarer words, encoded when first met. Both only save work: a count is that of
 the tokenizer library for the whole text.
 """
