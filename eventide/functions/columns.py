@@ -30,7 +30,7 @@ def to_double(c: Column | str) -> Column:
 
 
 def split_keep_inner(c: Column | str, delim: str) -> Column:
-    """Split on a literal delimiter the way a JVM ``String.split`` does.
+    """Split on a delimiter of one character the way a JVM ``String.split`` does.
 
     Trailing delimiters are removed first, leading and inner empty pieces stay,
     a value made only of delimiters gives no pieces, and the empty string gives
@@ -38,7 +38,7 @@ def split_keep_inner(c: Column | str, delim: str) -> Column:
     """
     c = _col(c)
     quoted = "\\Q" + delim + "\\E"
-    stripped = F.regexp_replace(c, "(?:" + quoted + r")+\z", "")
+    stripped = F.rtrim(c, F.lit(delim))  # time in proportion to the text, unlike a pattern that starts anew at every delimiter
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -7,26 +7,31 @@ state (``eventide.streaming.stateful``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import temperature_band, valid_number
 from eventide.operators import scan
 
 
+def _jumped(before: str, now: str, threshold: float) -> Column:
+    """Whether two values differ by more than ``threshold``; null or false where they have no difference (null, NaN, equal infinities)."""
+    return valid_number(F.abs(F.col(now).cast("double") - F.col(before).cast("double"))) > threshold
+
+
 def jump_alerts(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temp",
                 threshold: float = 5.0, blocks: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose value differs from the key's previous row by more than ``threshold``.
 
     Every row is the next row's previous, whatever its value; a step touching
-    a null or NaN is silent, and a key's first row never alerts. The difference
+    a null or NaN and one between equal infinities are silent, and a key's
+    first row never alerts. The difference
     is taken in doubles. Output: order, key, ``prev_<value>``, value and the
     columns in ``keep``.
     """
     prev = F.struct(F.col(value).alias("v"))
     res = scan.prefix_scan(df, [key], [order], [scan.previous_value("_prev", prev)], blocks=blocks)
-    p, c = valid_number(F.col("_prev.v")), valid_number(value)
-    return res.filter(p.isNotNull() & c.isNotNull() & (F.abs(c - p) > threshold)).select(
+    return res.filter(_jumped("_prev.v", value, threshold)).select(
         order, key, F.col("_prev.v").alias(f"prev_{value}"), value, *keep
     )
 
@@ -42,8 +47,7 @@ def jump_alerts_ttl(df: DataFrame, key: str = "sensor_id", order: str = "seq", v
     prev = F.struct(F.col(value).alias("v"), F.col(time_col).alias("t"))
     res = scan.prefix_scan(df, [key], [order], [scan.previous_value("_prev", prev)], blocks=blocks)
     fresh = F.col(time_col) < F.col("_prev.t") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    p, c = valid_number(F.col("_prev.v")), valid_number(value)
-    return res.filter(fresh & p.isNotNull() & c.isNotNull() & (F.abs(c - p) > threshold)).select(
+    return res.filter(fresh & _jumped("_prev.v", value, threshold)).select(
         order, key, F.col("_prev.v").alias(f"prev_{value}"), value
     )
 

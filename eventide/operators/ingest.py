@@ -23,7 +23,7 @@ REASONS = ("short", "bad_ts", "bad_temp")
 
 
 def _trim_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r"^ +| +\z", "")
+    return F.trim(c)  # spaces only
 
 
 def _parse_double(txt: Column) -> Column:

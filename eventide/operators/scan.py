@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 BLOCK = "_blk"
 ORDER = "_ord"
@@ -89,6 +89,20 @@ def running_count(name: str) -> Part:
     )
 
 
+def running_rank(name: str) -> Part:
+    """1 plus the number of the key's rows that come before this one in scan order; rows equal in it share a rank.
+
+    Here alone the order need not be unique, if ``block_by`` depends on nothing else.
+    """
+    return Part(
+        name,
+        lambda w: F.rank().over(w).cast("long"),
+        F.count(F.lit(1)),
+        lambda b, wp: F.sum(b).over(_before(wp)),
+        lambda c, loc: F.coalesce(c, F.lit(0)) + loc,
+    )
+
+
 def running_max(name: str, value: Column) -> Part:
     """Greatest value so far; works for any orderable type, structs included."""
     return Part(
@@ -169,9 +183,9 @@ def default_blocks(df: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a scan cuts its input: the keys that are cut into blocks, each with its first block's start and a block's width.
+    """How a scan cuts its input: the keys that are cut into blocks, each with the rising values at which its later blocks start.
 
-    ``hot`` has a row (key values, start, width) per such key. Together they have
+    ``hot`` has a row (key values, cuts) per such key. Together they have
     at most twice as many blocks as asked for, whatever the number of keys.
     """
 
@@ -180,30 +194,41 @@ class Layout:
 
 
 def measure(df: DataFrame, keys: Sequence[str], block_by: Column, blocks: int | None = None) -> Layout:
-    """Find the keys with more rows than one block's share, and their ranges of ``block_by``, in one grouped pass.
+    """Find the keys with more rows than one block's share, and quantiles of their ``block_by``.
 
     Fewer than ``blocks`` keys can hold more than that share, so the rows that
-    reach the driver are bounded by the block count, not by the data.
+    reach the driver are bounded by the block count, not by the data. Cutting at
+    quantiles keeps blocks alike in size even if a few values lie far off, as
+    after a wrong clock.
     """
     n = blocks or default_blocks(df)
-    values = df.select(*keys, block_by.alias("_by"))
+    values = df.select(*keys, block_by.cast("long").alias("_by"))
     schema = StructType([StructField(f"_cut_key{i}", values.schema[k].dataType) for i, k in enumerate(keys)]
-                        + [StructField("_cut_start", LongType()), StructField("_cut_width", LongType())])
-    found = [F.count(F.lit(1)).alias("_n"), F.min("_by").alias("_lo"), F.max("_by").alias("_hi")]
+                        + [StructField("_cuts", ArrayType(LongType()))])
     if keys:
-        sizes = values.groupingSets([list(keys), []], *keys).agg(F.grouping_id().alias("_all"), *found)
+        sizes = values.groupingSets([list(keys), []], *keys).agg(F.grouping_id().alias("_all"), F.count(F.lit(1)).alias("_n"))
         rows = sizes.orderBy(F.desc("_n")).limit(n + 1).collect()
         total = max((r["_n"] for r in rows if r["_all"]), default=0)
-        large = [r for r in rows if not r["_all"] and r["_n"] > max(1, total // n)]
+        large = [(*[r[k] for k in keys], math.ceil(r["_n"] * n / total)) for r in rows if not r["_all"] and r["_n"] > max(1, total // n)]
+        if not large:
+            return Layout(schema, [])
+        shares = StructType([*schema.fields[:-1], StructField("_share", IntegerType())])
+        hot = F.broadcast(df.sparkSession.createDataFrame(large, shares))  # fewer rows than blocks
+        values = values.join(hot, [F.col(k) == F.col(f"_cut_key{i}") for i, k in enumerate(keys)])
+        most = max(r[-1] for r in large)
     else:
-        large = values.agg(*found).collect()
-        total = large[0]["_n"]
-    hot = []
-    for r in large:
-        if r["_lo"] is not None:
-            share = math.ceil(r["_n"] * n / total)
-            hot.append((*[r[k] for k in keys], int(r["_lo"]), max(1, math.ceil((int(r["_hi"]) - int(r["_lo"]) + 1) / share))))
-    return Layout(schema, hot)
+        values, most = values.withColumn("_share", F.lit(n)), n
+    steps = F.percentile_approx("_by", [i / most for i in range(1, most)] or [0.5], 20 * most)
+    found = values.groupBy(*keys, "_share").agg(steps.alias("_steps")).collect()
+    # A key with fewer blocks than the largest one takes every so-manieth of the same quantiles.
+    return Layout(schema, [(*[r[k] for k in keys], sorted({r["_steps"][i * most // r["_share"] - 1] for i in range(1, r["_share"])}))
+                           for r in found if r["_steps"]])
+
+
+def _blocks_before(cuts: Column, value: Column, most: int) -> Column:
+    """How many of the rising ``cuts`` (at most ``most``) are no greater than ``value``, by binary search."""
+    strides = F.array(*[F.lit(1 << k) for k in reversed(range(most.bit_length()))])
+    return F.aggregate(strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= value, at + stride).otherwise(at))
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], block_by: Column, layout: Layout) -> DataFrame:
@@ -214,11 +239,11 @@ def with_blocks(df: DataFrame, keys: Sequence[str], block_by: Column, layout: La
         # Fewer rows than blocks, see measure().
         hot = F.broadcast(df.sparkSession.createDataFrame(layout.hot, layout.schema))
         df_cut = df.join(hot, [F.col(k) == F.col(f"_cut_key{i}") for i, k in enumerate(keys)], "left")
-        start, width = F.col("_cut_start"), F.col("_cut_width")
+        cuts = F.col("_cuts")
     else:
-        df_cut, (start, width) = df, map(F.lit, layout.hot[0])
+        df_cut, cuts = df, F.lit(layout.hot[0][0]) if layout.hot[0][0] else F.array().cast("array<long>")
     # A row without a value of block_by comes first in the order, so it belongs to the first block.
-    block = F.when(width.isNotNull(), F.coalesce(F.floor((block_by - start) / width).cast("long"), F.lit(0)))
+    block = F.when(cuts.isNotNull(), _blocks_before(cuts, block_by.cast("long"), max(len(r[-1]) for r in layout.hot)).cast("long"))
     return df_cut.select(*[F.col(c) for c in df.columns], block.alias(BLOCK))
 
 

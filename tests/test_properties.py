@@ -159,3 +159,42 @@ def test_scan_summary_grows_with_blocks_not_keys(spark):
 def test_scan_reads_its_input_twice_at_most(spark, small_dir):
     plan = sensors.running_sum(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 2
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_blocks_stay_alike_in_size_beside_outliers(spark, keys):
+    n = 20_000
+    far = F.when(F.col("id") == 0, -(2**60)).when(F.col("id") == n - 1, 2**60).otherwise(F.col("id"))
+    df = spark.range(n).select(far.alias("seq"), F.when(F.col("id") % 4 < 3, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    layout = scan.measure(df, keys, F.col("seq"), 16)
+    sizes = [r["count"] for r in scan.with_blocks(df, keys, F.col("seq"), layout).where("_blk is not null").groupBy("_blk").count().collect()]
+    assert len(sizes) >= 12 and max(sizes) < 3 * sum(sizes) / len(sizes)
+    found = scan.prefix_scan(df, keys, ["seq"], [scan.running_count("n")], blocks=16).groupBy(*keys).agg(
+        F.max("n").alias("last"), F.count_distinct("n").alias("all"), F.count("*").alias("rows"))
+    assert found.where("last != rows or all != rows").count() == 0
+
+
+def test_ranks_with_ties_across_blocks(spark):
+    df = spark.range(3000).select((F.col("id") % 40).alias("v"), F.lit("a").alias("k"))
+    ranked = scan.prefix_scan(df, ["k"], ["v"], [scan.running_rank("r")], blocks=16).distinct().collect()
+    assert sorted((r["v"], r["r"]) for r in ranked) == [(v, 75 * v + 1) for v in range(40)]
+
+
+def test_a_long_run_of_spaces_splits_in_linear_time(spark):
+    import time
+
+    from eventide.functions.columns import split_keep_inner
+
+    df = spark.createDataFrame([("a" + " " * 1_000_000 + "b  ",)], "t string")
+    start = time.perf_counter()
+    assert df.select(F.size(split_keep_inner("t", " "))).first()[0] == 1_000_001
+    assert time.perf_counter() - start < 20
+
+
+def test_steps_between_equal_infinities_are_silent(spark):
+    from eventide.operators import alerts
+
+    inf, nan = math.inf, math.nan
+    temps = [1.0, inf, inf, -inf, -inf, 3.0, nan, 9.0, None, 1.0, 6.0, 12.0]
+    df = spark.createDataFrame([(i, "s", t) for i, t in enumerate(temps)], "seq long, sensor_id string, temp double")
+    assert sorted(r["seq"] for r in alerts.jump_alerts(df).collect()) == [1, 3, 5, 11]
