@@ -99,3 +99,12 @@ def utc_hour_bucket(c: Column | str) -> Column:
 def java_double_text(c: Column | str) -> Column:
     """Render a double as the JVM does (26.3, 26.0, 1.0E7, NaN); null renders as ``null``."""
     return F.coalesce(_col(c).cast("string"), F.lit("null"))
+
+
+def written_time(c: Column | str) -> Column:
+    """The UTC time of a text ``YYYY-MM-DD HH:MM:SS`` (or with a ``T``) in ASCII digits; null unless it is exactly that and real."""
+    c = _col(c)
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+    day = F.when(c.rlike(shape), F.substring(c, 1, 10).try_cast("date"))
+    hours, minutes, seconds = (F.substring(c, at, 2).try_cast("int") for at in (12, 15, 18))
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400 + hours * 3600 + minutes * 60 + seconds)

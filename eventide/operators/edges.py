@@ -8,10 +8,11 @@ keeping leading and inner empty tokens as edges to the empty friend.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import split_keep_inner
+from eventide.operators.joins import spread_join
 
 
 def friend_edges(lines: DataFrame, value: str = "value", order: str = "offset") -> DataFrame:
@@ -35,3 +36,26 @@ def friend_degree(edges: DataFrame, order: str = "offset") -> DataFrame:
         F.count_distinct(F.when(F.col("friend") != "", F.col("friend"))).alias("n_friends"),
         F.count_distinct(order).alias("n_lines"),
     )
+
+
+def listings(edges: DataFrame) -> DataFrame:
+    """Who lists whom: each pair (user, friend) once, without the empty friend."""
+    return edges.where(F.col("friend") != "").select("user", "friend").distinct()
+
+
+def friend_suggestions(edges: DataFrame, k: int = 10, blocks: int | None = None) -> DataFrame:
+    """Per user, up to ``k`` people they don't list whom most of their friends list: user, rank, candidate, n_common.
+
+    Ties rank by name. The followers of a popular person are dealt over several
+    tasks when they meet that person's own list, and each task keeps its best
+    ``k`` per user before users are brought together.
+    """
+    listed = listings(edges)
+    onward = listed.select(F.col("user").alias("via"), F.col("friend").alias("candidate"))
+    paths = spread_join(listed.withColumnRenamed("friend", "via"), onward, "via", "user", blocks).where(F.col("candidate") != F.col("user"))
+    # Pairs that are listed already come along as rows, so that one grouping both counts and excludes.
+    both = paths.select("user", "candidate", F.lit(False).alias("known")).unionByName(
+        listed.select("user", F.col("friend").alias("candidate"), F.lit(True).alias("known")))
+    counted = both.groupBy("user", "candidate").agg(F.count("*").alias("n_common"), F.max("known").alias("known")).where("not known")
+    best = Window.partitionBy("user").orderBy(F.desc("n_common"), "candidate")
+    return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user", "rank", "candidate", "n_common")

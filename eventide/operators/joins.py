@@ -1,6 +1,6 @@
-"""Keyed interval join: pair rows of one key whose times lie a bounded distance apart.
+"""Joins that stay parallel when one key holds most of the rows.
 
-An equality join on the key alone would put all rows of a hot key into one
+The interval join pairs rows of one key whose times lie a bounded distance apart. An equality join on the key alone would put all rows of a hot key into one
 task and compare every pair. Instead both sides get a time bucket as a second
 join key: with buckets as wide as the interval, the partners of a left row lie
 in at most two buckets, so the left row is emitted once per candidate bucket
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
+
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, time: str, lower: int, upper: int,
                   left_cols: dict[str, str], right_cols: dict[str, str]) -> DataFrame:
@@ -42,3 +44,16 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, time: str, lower:
         F.col("_k").alias(key), *left_cols.values(), *right_cols.values(),
         (F.col("_rt") - F.col("_lt")).alias("gap"),
     )
+
+
+def spread_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, blocks: int | None = None) -> DataFrame:
+    """Inner join on ``key``, with the rows that ``many`` has of a frequent key dealt over several tasks.
+
+    They are dealt by a hash of ``spread_by``; the few partners of a frequent key go to each of those tasks.
+    """
+    dealt = F.xxhash64(spread_by)
+    layout = scan.measure(many, [key], dealt, blocks)
+    task = F.coalesce(scan.BLOCK, F.lit(-1))
+    left = scan.with_blocks(many, [key], dealt, layout).withColumn(scan.BLOCK, task)
+    right = scan.in_every_block(few, [key], layout).withColumn(scan.BLOCK, task)
+    return left.join(right, [key, scan.BLOCK]).drop(scan.BLOCK)

@@ -247,6 +247,16 @@ def with_blocks(df: DataFrame, keys: Sequence[str], block_by: Column, layout: La
     return df_cut.select(*[F.col(c) for c in df.columns], block.alias(BLOCK))
 
 
+def in_every_block(df: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
+    """Add ``_blk``: each row once for every block that its key is cut into; null for other keys."""
+    if not layout.hot:
+        return df.withColumn(BLOCK, F.lit(None).cast("long"))
+    hot = F.broadcast(df.sparkSession.createDataFrame(layout.hot, layout.schema))  # fewer rows than blocks
+    joined = df.join(hot, [F.col(k) == F.col(f"_cut_key{i}") for i, k in enumerate(keys)], "left")
+    every = F.explode_outer(F.sequence(F.lit(0).cast("long"), F.array_size("_cuts").cast("long")))
+    return joined.select(*[F.col(c) for c in df.columns], every.alias(BLOCK))
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],

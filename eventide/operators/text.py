@@ -48,3 +48,18 @@ def running_word_count(tokens: DataFrame, word: str = "word", order: tuple[str,
     """
     res = scan.prefix_scan(tokens, [word], list(order), [scan.running_count("n")], blocks=blocks)
     return res.select(*order, word, "n")
+
+
+def keywords(tokens: DataFrame, n_all: int, k: int = 10, file: str = "file", word: str = "word") -> DataFrame:
+    """Per file, the ``k`` words that are frequent in it and rare in the other files.
+
+    A word scores its count in the file times ln(``n_all`` / files that hold it),
+    where ``n_all`` counts all files, to six decimals; ties rank by the word. Empty tokens and words of every file
+    are left out. Each task keeps its best ``k`` per file before the final merge.
+    """
+    in_file = tokens.where(F.col(word) != "").groupBy(file, word).agg(F.count("*").alias("n"))
+    holding = in_file.groupBy(word).agg(F.count("*").alias("n_files"))
+    scored = in_file.join(holding.where(F.col("n_files") < n_all), word).withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(n_all) / F.col("n_files")), 6))
+    best = Window.partitionBy(file).orderBy(F.desc("score"), word)
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(file, "rank", word, "n", "n_files", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import utc_day_of_timestamp
-from eventide.operators import lookup, scan, windows
+from eventide.operators import funnel, lookup, scan, windows
 from eventide.tables import read_table
 
 
@@ -68,3 +68,22 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUN
 SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS n_actions,
   count(*) FILTER (WHERE action = 'pay') AS n_pay FROM s GROUP BY user_id, sid
 """
+
+
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each user first logged in, then viewed, then filled the cart, then paid."""
+    return funnel.step_times(read_table(spark, base_dir, "user_actions"), "user_id", ["ts", "seq"], "action", ["login", "view", "cart", "pay"])
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM user_actions),
+l AS (SELECT user_id, min({'t': ts, 's': seq}) AS at FROM user_actions WHERE action = 'login' GROUP BY user_id),
+v AS (SELECT a.user_id, min({'t': ts, 's': seq}) AS at FROM user_actions a JOIN l ON a.user_id = l.user_id
+  AND action = 'view' AND {'t': ts, 's': seq} > l.at GROUP BY a.user_id),
+c AS (SELECT a.user_id, min({'t': ts, 's': seq}) AS at FROM user_actions a JOIN v ON a.user_id = v.user_id
+  AND action = 'cart' AND {'t': ts, 's': seq} > v.at GROUP BY a.user_id),
+p AS (SELECT a.user_id, min({'t': ts, 's': seq}) AS at FROM user_actions a JOIN c ON a.user_id = c.user_id
+  AND action = 'pay' AND {'t': ts, 's': seq} > c.at GROUP BY a.user_id)
+SELECT u.user_id, l.at.t AS login_ts, v.at.t AS view_ts, c.at.t AS cart_ts, p.at.t AS pay_ts
+FROM u LEFT JOIN l USING (user_id) LEFT JOIN v USING (user_id) LEFT JOIN c USING (user_id) LEFT JOIN p USING (user_id)
+"""

@@ -52,3 +52,17 @@ FRIEND_DEGREE_SQL = f"""
 SELECT "user", count(*) AS n_edges, count(DISTINCT CASE WHEN friend <> '' THEN friend END) AS n_friends,
   count(DISTINCT "offset") AS n_lines FROM ({FRIEND_EDGES_SQL}) GROUP BY "user"
 """
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten people per user whom they don't list, but most of their friends do."""
+    return edges.friend_suggestions(friend_edges(spark, base_dir))
+
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT "user" AS u, friend AS f FROM ({FRIEND_EDGES_SQL}) WHERE friend <> ''),
+c AS (SELECT a.u, b.f AS candidate, count(*) AS n_common FROM e a JOIN e b ON a.f = b.u WHERE b.f <> a.u GROUP BY ALL),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY c.u ORDER BY n_common DESC, candidate) AS rank
+  FROM c ANTI JOIN e ON e.u = c.u AND e.f = c.candidate)
+SELECT u AS "user", rank::INTEGER AS rank, candidate, n_common FROM r WHERE rank <= 10
+"""

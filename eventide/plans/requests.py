@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.columns import written_time
 from eventide.operators import lookup
+from eventide.session import new_scratch_path
+from eventide.sources.files import write_apart
 from eventide.tables import read_table
 
 
@@ -53,3 +56,26 @@ SELECT label, count(*) AS n_requests, count(DISTINCT device_ip) AS n_devices,
   count(*) FILTER (WHERE http_address IS NULL) AS n_no_address
 FROM ({REQUEST_CLASSIFICATION_SQL}) GROUP BY label
 """
+
+
+def site_requests(spark: SparkSession, base_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Requests with their ``site`` and ``hour``, and those set aside because either can't be read; both written under ``folder``."""
+    site = F.lower(F.regexp_extract("http_address", r"(?s)^.*?://([^/?#]*)", 1))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(written_time("datetime")) / 3600) * 3600)
+    parsed = read_table(spark, base_dir, "http_requests").withColumn("site", site).withColumn("hour", hour)
+    return write_apart(parsed, (F.col("site") != "") & F.col("hour").isNotNull(), folder)
+
+
+def site_traffic_hourly(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Requests and distinct devices per web site and UTC hour; unreadable requests go to a rejects table in ``folder``."""
+    good, _ = site_requests(spark, base_dir, folder or new_scratch_path(spark, "site-requests"))
+    return good.groupBy("site", "hour").agg(F.count("*").alias("n_requests"), F.count_distinct("device_ip").alias("n_devices"))
+
+
+SITE_TRAFFIC_HOURLY_SQL = r"""
+WITH p AS (SELECT device_ip, lower(regexp_extract(http_address, '^.*?://([^/?#]*)', 1, 's')) AS site,
+  CASE WHEN regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN date_trunc('hour', try_cast(replace(datetime, 'T', ' ') AS TIMESTAMP)) END AS hour FROM http_requests)
+SELECT site, hour AT TIME ZONE 'UTC' AS hour, count(*) AS n_requests, count(DISTINCT device_ip) AS n_devices
+FROM p WHERE site <> '' AND hour IS NOT NULL GROUP BY ALL
+"""

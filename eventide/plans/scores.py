@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import rolling, routing
+from eventide.operators import rolling, routing, scan
 from eventide.tables import read_table
 
 
@@ -78,3 +78,23 @@ GRADE_DISTRIBUTION_SQL = f"""
 SELECT class_id, course, route, count(*) AS n_scores, count(DISTINCT name) AS n_students
 FROM ({GRADE_ROUTING_SQL}) GROUP BY ALL
 """
+
+
+def class_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The students of each class ranked by the mean of their best scores per course; equal means share a rank.
+
+    Means are cut into ranges, so a class of any size is ranked by many tasks.
+    """
+    kept = exam_scores(spark, base_dir).where(F.col("score").between(0, 100))
+    best = kept.groupBy("class_id", "name", "course").agg(F.max("score").alias("best"))
+    students = best.groupBy("class_id", "name").agg(F.avg("best").alias("avg_score"), F.count("*").alias("n_courses"))
+    behind = students.withColumn("_behind", -F.col("avg_score"))
+    ranked = scan.prefix_scan(behind, ["class_id"], ["_behind"], [scan.running_rank("rank")], block_by=F.floor(F.col("_behind") * 1_000_000))
+    return ranked.select("class_id", "name", F.col("rank").cast("int").alias("rank"), "avg_score", "n_courses")
+
+
+CLASS_RANKING_SQL = """
+WITH b AS (SELECT class_id, name, course, max(score) AS best FROM exam_scores WHERE score BETWEEN 0 AND 100 GROUP BY ALL),
+s AS (SELECT class_id, name, avg(best) AS avg_score, count(*) AS n_courses FROM b GROUP BY ALL)
+SELECT class_id, name, (rank() OVER (PARTITION BY class_id ORDER BY avg_score DESC))::INTEGER AS rank, avg_score, n_courses FROM s
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import utc_day_of_seconds, valid_number, valid_sum
-from eventide.operators import alerts, dedupe, ingest, joins, rolling, routing, scan, windows
+from eventide.operators import alerts, dedupe, incidents, ingest, joins, rolling, routing, scan, windows
 from eventide.tables import read_table
 
 
@@ -537,3 +537,18 @@ def late_rows_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
 LATE_ROWS_PER_SENSOR_SQL = f"""
 SELECT sensor_id, count(*) AS n_late, max(lag_s) AS max_lag_s FROM ({LATE_ROW_REPORT_SQL}) GROUP BY sensor_id
 """
+
+
+def overheating_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's spells of 80 degrees or more: start, end, readings, peak and what cleared them."""
+    return incidents.incidents(readings(spark, base_dir))
+
+
+OVERHEATING_INCIDENTS_SQL = """
+WITH k AS (SELECT * FROM readings WHERE temp IS NOT NULL AND temp::VARCHAR <> 'nan'),
+c AS (SELECT *, count(*) FILTER (WHERE temp < 80) OVER (PARTITION BY sensor_id ORDER BY seq) AS cooled,
+  lead(seq) OVER (PARTITION BY sensor_id ORDER BY seq) AS next_seq FROM k)
+SELECT sensor_id, min(seq) AS start_seq, max(seq) AS end_seq, arg_min(ts, seq) AS start_ts, arg_max(ts, seq) AS end_ts,
+  count(*) AS n_readings, count(*) FILTER (WHERE temp >= 100) AS n_alarm, max(temp) AS max_temp,
+  max({'s': seq, 'n': next_seq}).n AS cleared_seq FROM c WHERE temp >= 80 GROUP BY sensor_id, cooled
+"""

@@ -62,3 +62,19 @@ STREAMING_WORD_COUNT_SQL = f"""
 SELECT line_id, position, token AS word,
   count(*) OVER (PARTITION BY token ORDER BY line_id, position ROWS UNBOUNDED PRECEDING) AS n FROM ({TOKENS_SQL})
 """
+
+
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that characterise each landing file best."""
+    lines = text_lines(spark, base_dir)
+    return text.keywords(text.tokenize(lines, ids=("file",), token="word"), lines.agg(F.count_distinct("file")).first()[0])
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH t AS (SELECT l.file, t.token AS word, count(*) AS n FROM ({TOKENS_SQL}) t JOIN text_lines l USING (line_id) WHERE token <> '' GROUP BY ALL),
+w AS (SELECT word, count(*) AS n_files FROM t GROUP BY word),
+s AS (SELECT file, word, n, n_files, round(n * ln((SELECT count(DISTINCT file) FROM text_lines) / n_files), 6) AS score
+  FROM t JOIN w USING (word) WHERE n_files < (SELECT count(DISTINCT file) FROM text_lines)),
+r AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank FROM s)
+SELECT file, rank::INTEGER AS rank, word, n, n_files, score FROM r WHERE rank <= 10
+"""

@@ -44,6 +44,12 @@ CASES = [
     (sensors.running_min_from_lines, sensors.RUNNING_MIN_FROM_LINES_SQL),
     (sensors.reading_line_rejects, sensors.READING_LINE_REJECTS_SQL),
     (sensors.late_rows_per_sensor, sensors.LATE_ROWS_PER_SENSOR_SQL),
+    (sensors.overheating_incidents, sensors.OVERHEATING_INCIDENTS_SQL),
+    (scores.class_ranking, scores.CLASS_RANKING_SQL),
+    (actions.purchase_funnel, actions.PURCHASE_FUNNEL_SQL),
+    (friends.friend_suggestions, friends.FRIEND_SUGGESTIONS_SQL),
+    (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    (requests.site_traffic_hourly, requests.SITE_TRAFFIC_HOURLY_SQL),
     (scores.filter_scores, scores.FILTER_SCORES_SQL),
     (scores.best_score_so_far, scores.BEST_SCORE_SO_FAR_SQL),
     (scores.class_course_leaderboard, scores.CLASS_COURSE_LEADERBOARD_SQL),
