@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import has_referee
 from eventide.operators import dedupe, lookup
+from eventide.session import new_scratch_path, written
+from eventide.sources.stores import KeyedTableStore
 from eventide.tables import read_table
 
 MISS = "not find"
@@ -92,3 +94,38 @@ DEDUPE_RESENT_COMPANIES_SQL = """
 SELECT min(seq) AS seq, com_name, owner, com_id, tel, referee, start_time, count(*) AS n_copies
 FROM companies GROUP BY com_name, owner, com_id, tel, referee, start_time
 """
+
+
+def store_enriched(spark: SparkSession, base_dir: str, folder: str) -> KeyedTableStore:
+    """Write every company's city name, as known when it arrived, to a keyed store that can be corrected later."""
+    c = read_table(spark, base_dir, "companies").select("seq", "com_id")
+    named = lookup.as_of_lookup(c, city_prefix(F.col("com_id")), read_table(spark, base_dir, "city_codes"), "city_id", "city_name", F.lit(MISS))
+    store = KeyedTableStore(spark, folder, "seq", "revision", ["com_id", "city_name"])
+    store.upsert(named.withColumn("revision", F.lit(0)))
+    return store
+
+
+def correct_city_names(store: KeyedTableStore, cities: DataFrame) -> DataFrame:
+    """Bring the stored names up to date with the city table; returns the rows corrected, with both names.
+
+    Only the buckets of corrected rows are written. A second call finds nothing, until cities change again.
+    """
+    stored = store.read(with_order=True).withColumnRenamed("city_name", "written_name")
+    named = lookup.snapshot_lookup(stored, city_prefix(F.col("com_id")), cities, "city_id", "city_name", F.lit(MISS), out="current_name")
+    outdated = written(named.where(F.col("written_name") != F.col("current_name")), "city-corrections")
+    if not outdated.isEmpty():
+        store.upsert(outdated.select("seq", (F.col("revision") + 1).alias("revision"), "com_id", F.col("current_name").alias("city_name")))
+    return outdated.select("seq", "com_id", "written_name", "current_name")
+
+
+def city_name_corrections(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Stored companies whose city name has changed since they were written; they are corrected in the store."""
+    store = store_enriched(spark, base_dir, folder or new_scratch_path(spark, "enriched"))
+    return correct_city_names(store, read_table(spark, base_dir, "city_codes"))
+
+
+CITY_NAME_CORRECTIONS_SQL = f"""
+SELECT w.seq, c.com_id, w.city_name AS written_name, n.city_name AS current_name
+FROM ({COMPANY_CITY_ENRICHMENT_SQL}) w JOIN ({PREFIX_LOOKUP_SNAPSHOT_SQL}) n USING (seq) JOIN companies c USING (seq)
+WHERE w.city_name <> n.city_name
+"""

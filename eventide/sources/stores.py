@@ -1,12 +1,13 @@
 """Keyed external stores with idempotent upserts.
 
-``KeyedTableStore`` keeps one row per key in a folder of Parquet snapshots
-(``v=<n>``). An upsert merges a batch into the current snapshot: per key, the
-row with the greatest arrival number wins, so the *last arrival* wins even
-when its own timestamp is older, and applying the same batch twice (a
-replayed micro-batch) changes nothing. A new snapshot becomes visible only
-once Spark has committed it (its ``_SUCCESS`` marker), so a crash mid-write
-leaves the previous snapshot in force.
+``KeyedTableStore`` keeps one row per key in hash buckets. An upsert writes only
+the rows it brings, as a change file in each bucket they belong to; readers merge
+a bucket's changes into its rows. Per key, the row with the greatest arrival
+number wins, so the *last arrival* wins even when its own timestamp is older, and
+applying the same batch twice (a replayed micro-batch) changes nothing. A bucket
+with many changes is rewritten whole, which leaves all others as they are. A
+version becomes visible only once Spark has committed it (its ``_SUCCESS``
+marker), so a crash mid-write leaves the previous version in force.
 
 ``HashStore`` is the same store shaped like a key-value hash (field, value),
 with bulk lookups as a join. ``ClientHash`` sends the same writes and lookups
@@ -17,6 +18,7 @@ executors, one connection per partition and one round trip per batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,57 +38,81 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers n of the complete sub-folders ``<label>=<n>``, in ascending order."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    named = [(st.getPath(), st.getPath().getName().partition("=")) for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(int(n) for path, (name, _, n) in named if name == label and n.isdigit() and fs.exists(marker(path, "_SUCCESS")))
+
+
 class KeyedTableStore:
-    """A table with one row per ``key``; the row with the greatest ``order`` wins."""
+    """A table with one row per ``key``; the row with the greatest ``order`` wins, and of equal ones the last written.
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str, columns: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.order = order
-        self.columns = list(columns)
-
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, oldest first."""
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[2:]))
-        return sorted(out)
+    ``buckets`` is fixed when the store is first written. A bucket is rewritten
+    whole once it has more than ``most_changes`` change files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str, columns: Sequence[str], buckets: int = 16, most_changes: int = 8):
+        self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
+        self.columns, self.buckets, self.most_changes = list(columns), buckets, most_changes
+
+    def versions(self) -> dict[int, str]:
+        """Committed versions in ascending order, each ``change`` or ``whole``."""
+        kinds = {n: kind for kind in ("change", "whole") for n in committed_numbers(self.spark, self.path, kind)}
+        return dict(sorted(kinds.items()))
+
+    def parts(self) -> dict[int, list[str]]:
+        """Per bucket, the folders that hold its rows now: the last whole version and the changes since."""
+        found: dict[int, list[str]] = {}
+        for version, kind in self.versions().items():
+            fs, root = _fs(self.spark, f"{self.path}/{kind}={version}")
+            for st in fs.listStatus(root):
+                name, _, bucket = st.getPath().getName().partition("=")
+                if name == "_bucket":
+                    earlier = [] if kind == "whole" else found.get(int(bucket), [])
+                    found[int(bucket)] = [*earlier, f"{self.path}/{kind}={version}/{name}={bucket}"]
+        return found
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """The latest row per key in some folders; partial aggregation keeps a hot key's rows from meeting in one task."""
+        rows = self.spark.read.parquet(*folders)
+        latest = F.max_by(F.struct(*rows.columns), F.struct(self.order, "_version"))
+        return rows.groupBy(self.key).agg(latest.alias("_r")).select("_r.*")
 
     def current(self) -> DataFrame | None:
-        """The latest committed snapshot with the arrival column, or None when empty."""
-        vs = self.versions()
-        if not vs:
+        """The stored rows with the arrival column, or None when empty. Only buckets with changes are merged."""
+        parts = self.parts()
+        if not parts:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
+        settled = [p[0] for p in parts.values() if len(p) == 1]
+        changed = [f for p in parts.values() if len(p) > 1 for f in p]
+        tables = ([self.spark.read.parquet(*settled)] if settled else []) + ([self._merged(changed)] if changed else [])
+        return reduce(DataFrame.unionByName, tables).select(self.key, self.order, *self.columns)
 
     def read(self, with_order: bool = False) -> DataFrame:
         """The stored rows, with the arrival column only when asked for."""
         cur = self.current()
         if cur is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.path}")
+            raise FileNotFoundError(f"no committed version under {self.path}")
         return cur.select(self.key, *([self.order] if with_order else []), *self.columns)
 
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        version = max(self.versions(), default=0) + 1
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+        dealt = rows.withColumn("_version", F.lit(version)).withColumn("_bucket", bucket).repartition(self.buckets, "_bucket")
+        dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{kind}={version}")
+        return version
+
     def upsert(self, batch: DataFrame) -> int:
-        """Merge ``batch`` (key, order and columns) into the store; returns the new snapshot number."""
+        """Merge ``batch`` (key, order and columns) into the store; returns the new version. Untouched buckets stay as they are."""
         cols = [self.key, self.order, *self.columns]
-        incoming = batch.select(*cols)
-        cur = self.current()
-        merged = incoming if cur is None else cur.select(*cols).unionByName(incoming)
-        # One row per key: the greatest arrival number wins (partial aggregation
-        # keeps a hot key's rows from meeting in one task).
-        row = F.struct(*[F.col(c) for c in cols])
-        latest = merged.groupBy(self.key).agg(F.max_by(row, F.col(self.order)).alias("_r")).select("_r.*")
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 1
-        latest.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        return nxt
+        latest = batch.groupBy(self.key).agg(F.max_by(F.struct(*cols), F.col(self.order)).alias("_r")).select("_r.*")
+        version = self._write(latest, "change")
+        full = [f for folders in self.parts().values() if len(folders) > self.most_changes for f in folders]
+        return self._write(self._merged(full).drop("_version"), "whole") if full else version
 
     def upsert_batches(self) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function: upsert every micro-batch (replays are harmless)."""
@@ -108,17 +134,7 @@ class BatchSnapshots:
         self.path = path.rstrip("/")
 
     def committed(self) -> list[int]:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[6:]))
-        return sorted(out)
+        return committed_numbers(self.spark, self.path, "batch")
 
     def before(self, batch_id: int) -> DataFrame | None:
         earlier = [b for b in self.committed() if b < batch_id]

@@ -126,6 +126,11 @@ def start_line_ingest(stream: DataFrame, typed_path: str, rejects_path: str, che
 
 # ---------------------------------------------------------------- lookups
 
+def parquet_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """A sink of micro-batches under ``path/batch_id=<id>``; a replayed batch overwrites its own folder."""
+    return lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 def start_static_lookup(stream: DataFrame, enrich: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
                         available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
     """Enrich each micro-batch with ``enrich`` and write it under ``path/batch_id=<id>``.
@@ -201,16 +206,46 @@ def start_carrying_last_row(stream: DataFrame, compute: Callable[[DataFrame], Da
     return _trigger(w, available_now, interval).start()
 
 
+def start_running_word_counts(lines: DataFrame, path: str, state_path: str, checkpoint: str, available_now: bool = True,
+                              interval: str = "1 second") -> StreamingQuery:
+    """For every token of a stream of lines (line_id, value), the count of its word so far, under ``path/batch_id=<id>``.
+
+    A micro-batch numbers its own tokens with the batch operator, which splits
+    frequent words, and adds what the words had before from the snapshot of the
+    previous batch. A replayed micro-batch reads that same snapshot and
+    overwrites its own output, so no token is lost or counted twice. Lines must
+    arrive in rising ``line_id`` across batches.
+    """
+    from eventide.operators import text
+    from eventide.operators.lookup import maybe_broadcast
+    from eventide.sources.stores import BatchSnapshots
+
+    snapshots = BatchSnapshots(lines.sparkSession, state_path)
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        tokens = text.tokenize(df, token="word")
+        counted, totals = text.running_word_count(tokens), text.word_count(tokens)
+        before = snapshots.before(batch_id)
+        if before is not None:
+            earlier = maybe_broadcast(before.withColumnRenamed("n", "_before"))
+            counted = counted.join(earlier, "word", "left").withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0)))
+            totals = totals.unionByName(before).groupBy("word").agg(F.sum("n").alias("n"))
+        counted.select("line_id", "position", "word", "n").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        snapshots.write(batch_id, totals)
+
+    return _trigger(lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
 def start_jump_alerts_by_batches(stream: DataFrame, sink: Callable[[DataFrame, int], None], state_path: str,
                                  checkpoint: str, key: str = "sensor_id", order: str = "seq", value: str = "temp",
                                  threshold: float = 5.0, available_now: bool = True,
-                                 interval: str = "1 second") -> StreamingQuery:
-    """Streaming jump alerts, computed natively per micro-batch (see ``start_carrying_last_row``)."""
+                                 interval: str = "1 second", keep: tuple[str, ...] = ()) -> StreamingQuery:
+    """Streaming jump alerts, computed natively per micro-batch (see ``start_carrying_last_row``), with the columns in ``keep``."""
     from eventide.operators import alerts
 
     return start_carrying_last_row(
-        stream, lambda both: alerts.jump_alerts(both, key, order, value, threshold), sink, state_path, checkpoint,
-        key, order, [value], available_now, interval)
+        stream, lambda both: alerts.jump_alerts(both, key, order, value, threshold, keep=keep), sink, state_path, checkpoint,
+        key, order, [value, *keep], available_now, interval)
 
 
 # ---------------------------------------------------------------- sinks

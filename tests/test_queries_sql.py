@@ -50,6 +50,7 @@ CASES = [
     (friends.friend_suggestions, friends.FRIEND_SUGGESTIONS_SQL),
     (words.file_keywords, words.FILE_KEYWORDS_SQL),
     (requests.site_traffic_hourly, requests.SITE_TRAFFIC_HOURLY_SQL),
+    (companies.city_name_corrections, companies.CITY_NAME_CORRECTIONS_SQL),
     (scores.filter_scores, scores.FILTER_SCORES_SQL),
     (scores.best_score_so_far, scores.BEST_SCORE_SO_FAR_SQL),
     (scores.class_course_leaderboard, scores.CLASS_COURSE_LEADERBOARD_SQL),
