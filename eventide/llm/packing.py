@@ -76,7 +76,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, doc_id:
     end id alone. ``start`` is the piece's place in its document, ``offset`` in
     its sequence; ``tokens`` has its ids as little-endian unsigned 32-bit
     integers. Sequences keep the order in which the partitions hold the
-    documents. Repeated rows are packed each; other columns are left out.
+    documents. Repeated rows are packed each, and rows without a doc_id keep null;
+    other columns are left out.
     """
 
     def run(batches):
@@ -86,7 +87,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, doc_id:
         sentence_end[ends_in] = True
         next_id = TaskContext.get().partitionId() << 33
         # What waits: ids, and of each document its name, whole size and how much has gone out before.
-        ids, names, sizes, gone = np.empty(0, np.uint32), *(np.empty(0, np.int64) for _ in range(3))
+        ids, sizes, gone = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        names = pa.array([], pa.int64())  # stays in Arrow, where null is a name like others
 
         def flush(last: bool):
             nonlocal ids, names, sizes, gone, next_id
@@ -99,20 +101,20 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, doc_id:
             doc, window = np.searchsorted(doc_ends, a, "right"), np.searchsorted(cuts, a, "right") - 1
             start = a - (doc_ends - sizes)[doc]
             out = pa.RecordBatch.from_arrays(
-                [pa.array(names[doc]), pa.array(start), pa.array(lengths), pa.array(sizes[doc]), pa.array(next_id + window),
+                [names.take(pa.array(doc)), pa.array(start), pa.array(lengths), pa.array(sizes[doc]), pa.array(next_id + window),
                  pa.array(a - cuts[window]), id_bytes(ids[:cuts[-1]], lengths)],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
             next_id += len(cuts) - 1
             rest = int(np.searchsorted(doc_ends, cuts[-1], "right"))
             gone = np.maximum(gone, cuts[-1] - (doc_ends - sizes))[rest:]
-            ids, names, sizes = ids[cuts[-1]:], names[rest:], sizes[rest:]
+            ids, names, sizes = ids[cuts[-1]:], names.slice(rest), sizes[rest:]
             return out
 
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 more, counts = with_end(*own.encode(part.column("text")), end_id)
                 ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, counts])
-                names = np.concatenate([names, part.column("doc_id").to_numpy(zero_copy_only=False)])
+                names = pa.concat_arrays([names, part.column("doc_id")])
                 gone = np.concatenate([gone, np.zeros(len(counts), np.int64)])
                 if len(ids) >= RUN_TOKENS:
                     yield flush(last=False)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,7 @@ _MARGIN_NAMES = re.compile(
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|story|post|entry)(?:[\s_-](?:body|content|text))?(?:$|\s)", re.I)
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+(?=>)|[^>]*)>""", re.S)
+_UNENDED = re.compile(r"<!--.*|<!\[CDATA\[", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 
@@ -71,10 +74,11 @@ def blocks_of(page: str) -> list[Block]:
             found.append(Block(text, len(text.split()), linked, margin or own_margin, inside))
         parts.clear()
 
-    while m := _MARKUP.search(page, at):
+    last_end = page.rfind(">")  # beyond it no tag is complete, and looking for one at each "<" would take quadratic time
+    while m := (_MARKUP if at <= last_end else _UNENDED).search(page, at):
         parts.append((page[at:m.start()], link))
         at = m.end()
-        if not m[2]:
+        if m.re is _UNENDED or not m[2]:
             continue
         tag, ends = m[2].lower(), bool(m[1])
         if tag in SKIPPED_TAGS:
@@ -140,8 +144,27 @@ LABELLED_PAGES = (
     which can be climbed in summer when the keepers are there to open the doors.</p><p>- Contact</p>""",
 )
 
+#: Words in the blocks of made-up main texts, a heading first.
+LAYOUTS = ((4, 25, 2, 30), (3, 12, 45), (1, 20, 1, 1, 35), (7, 9, 16, 3, 21), (5, 14, 6, 6, 90, 11), (9, 60), (6, 18, 3, 17), (2, 22, 14))
 
-def grow(rows: list[tuple[tuple[float, ...], bool]], depth: int = 5):
+
+def arranged_pages() -> Iterator[str]:
+    """More pages for training: each layout with and without an article element, and with various parts around it."""
+    def some(sign: str, words: int) -> str:
+        return f"{sign} " + "word " * (words - 1)
+
+    def links(sign: str, *words: int) -> str:
+        return "".join(f"<a href=/x>{some(sign, n)}</a> " for n in words)
+
+    before = ("", f"<div>{links('-', 1, 2)}</div>", f"<p>{links('-', 4, 6, 5)}</p>", f"<div class=ad>{some('-', 12)}</div>")
+    after = ("", f"<p>{links('-', 5, 7, 3)}</p>", f"<p>{some('-', 3)}</p>", f"<ul><li>{links('-', 6)}<li>{links('-', 2)}</ul><footer>{some('-', 15)}</footer>")
+    for layout, head, tail in product(LAYOUTS, before, after):
+        text = "".join(f"<p>{some('+', n)}</p>" for n in layout)
+        yield f"{head}{text}{tail}"
+        yield f"{head}<p>{some('-', 14)}</p><article>{text}<p>{links('+', 9)}</p><aside>{some('-', 20)}</aside><p>{some('+', 2)}</p></article>{tail}"
+
+
+def grow(rows: list[tuple[tuple[float, ...], bool]], depth: int = 8):
     """A binary tree of thresholds with the least Gini impurity: (feature, bound, below, above), or a verdict."""
     yes = sum(y for _, y in rows)
     if not depth or yes in (0, len(rows)):
@@ -167,9 +190,9 @@ def grow(rows: list[tuple[tuple[float, ...], bool]], depth: int = 5):
 
 @lru_cache(maxsize=1)
 def trained_tree():
-    """The tree grown on ``LABELLED_PAGES``."""
+    """The tree grown on the labelled pages."""
     rows = []
-    for page in LABELLED_PAGES:
+    for page in (*LABELLED_PAGES, *arranged_pages()):
         blocks = blocks_of(page)
         rows += [(x, b.text[0] == "+") for b, x in zip(blocks, features(blocks))]
     return grow(rows)

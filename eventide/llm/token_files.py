@@ -92,7 +92,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     """Encode every whole text, add ``end_id``, and write all ids in ascending ``doc_id`` order under ``path``.
 
     Null and empty texts give the end id alone. Rows that share a doc_id stay
-    separate documents, in the order of their texts. Other columns are left out.
+    separate documents, in the order of their texts, and those without one come first. Other columns are left out.
     """
 
     def run(batches):
@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
         def segment():
             nonlocal base
             sizes, ids = np.concatenate(sizes_in), np.concatenate(ids_in)
-            row = [shard], [base], [len(ids)], [np.concatenate(docs_in)], [sizes], [pack_ids(ids)]
+            row = [shard], [base], [len(ids)], [pa.concat_arrays(docs_in).to_pylist()], [sizes], [pack_ids(ids)]
             base += len(ids)
             docs_in.clear(), sizes_in.clear(), ids_in.clear()
             kinds = pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 ids, sizes = with_end(*encoder(tokenizer).encode(part.column("text")), end_id)
-                names, ends = part.column("doc_id").to_numpy(zero_copy_only=False), np.cumsum(sizes)
+                names, ends = part.column("doc_id"), np.cumsum(sizes)
                 a = 0
                 while a < len(sizes):  # whole documents; a long one makes a long segment
                     room = SEGMENT_IDS - sum(map(len, ids_in))

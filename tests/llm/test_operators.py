@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -285,3 +286,28 @@ def test_pipeline_decides_by_row_when_ids_are_missing_or_repeated(spark, tmp_pat
     docs = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(
         [(1000, "clean"), (1001, copy), (1002, named), (1004, "also clean"), (None, None)])
+
+
+def test_page_without_an_article_keeps_all_but_links():
+    page = ("<p><a href=/>Home</a> <a href=/n>News of the town and the valley</a> <a href=/s>Sport</a></p><h1>Bread</h1>"
+            "<p>Mix the flour with water and yeast, and knead the dough until it is smooth.</p><p>Wait.</p>"
+            "<p>Bake the loaf for forty minutes in a hot oven, then let it cool down on a rack.</p>"
+            "<p><a href=/1>Rolls and buns</a> <a href=/2>Cakes</a> <a href=/3>Pies with fruit from the garden</a></p><p>Imprint</p>")
+    assert [line.split()[0] for line in page_text.main_text(page).split("\n")] == ["Bread", "Mix", "Wait.", "Bake"]
+
+
+@pytest.mark.parametrize("part", ["<a b ", "<a \"b ", "<!-- ", "<", "<a '>"])
+def test_broken_markup_takes_linear_time(part):
+    start = time.perf_counter()
+    page_text.main_text(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 5
+
+
+def test_documents_without_or_with_very_large_ids(spark, tmp_path):
+    _, path = tokenizer("byte_bpe_50k.json")
+    ids = [None, None, 2**62 + 1, 2**62, 7, 7]
+    docs = spark.createDataFrame([(i, f"text {k}. " * 40) for k, i in enumerate(ids)], "doc_id long, text string")
+    pieces = packing.pack(docs.coalesce(1), path, end_id=0, size=64).collect()
+    assert {p.doc_id for p in pieces} == set(ids) and sum(p.start == 0 for p in pieces) == len(ids)
+    token_files.write_token_files(docs, str(tmp_path / "ids"), path, end_id=0)
+    assert [r.doc_id for r in token_files.read_token_files(spark, str(tmp_path / "ids")).sort("start").collect()] == [None, None, 7, 7, 2**62, 2**62 + 1]
