@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
+
 # Largest dimension broadcast to every task; beyond it the join is shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -47,8 +49,11 @@ def latest_versions(dim: DataFrame, key: str, order: str = "seq", value: str = "
 def version_ranges(dim: DataFrame, key: str | None, order: str = "seq") -> DataFrame:
     """Add ``valid_from`` and ``valid_to`` (exclusive; null while current) to a change log.
 
-    With no key the log is one sequence of versions (one value in force at a time).
+    With no key the log is one sequence of versions (one value in force at a time);
+    a long one is ordered in blocks.
     """
+    if not key and not is_small(dim):
+        return scan.prefix_scan(dim.withColumn("valid_from", F.col(order)), [], [order], [scan.next_value("valid_to", F.col(order))])
     w = Window.partitionBy(key).orderBy(order) if key else Window.orderBy(order)
     return dim.withColumn("valid_from", F.col(order)).withColumn("valid_to", F.lead(order).over(w))
 

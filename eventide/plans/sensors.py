@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import utc_day_of_seconds, valid_number, valid_sum
 from eventide.operators import alerts, dedupe, incidents, ingest, joins, rolling, routing, scan, windows
+from eventide.session import new_scratch_path
+from eventide.sources.files import write_apart
 from eventide.tables import read_table
 
 
@@ -467,11 +469,18 @@ def reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.distinct_offsets(read_table(spark, base_dir, "reading_lines"))
 
 
-def reading_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def typed_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed readings of the raw lines that parse, one per distinct offset."""
     return ingest.accepted_readings(ingest.parse_reading_lines(reading_lines(spark, base_dir)))
 
 
+def reading_line_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The typed table of the raw lines that parse; one pass writes it and the rejects table, both under ``folder``."""
+    parsed = ingest.parse_reading_lines(reading_lines(spark, base_dir))
+    good, _ = write_apart(parsed, F.col("reason").isNull(), folder or new_scratch_path(spark, "reading-lines"))
+    return good.select("offset", "sensor_id", "ts", "temp")
+
+
 def reading_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantined lines of ``reading_line_ingest`` with their reason."""
     return ingest.rejected_lines(ingest.parse_reading_lines(reading_lines(spark, base_dir)))
@@ -509,7 +518,7 @@ FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL GROUP BY reason
 
 def running_min_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and accepted line, in offset order: lowest temperature so far, first row's ts."""
-    typed = reading_line_ingest(spark, base_dir)
+    typed = typed_reading_lines(spark, base_dir)
     # Blocks measured on the raw lines, so the parse and dedupe need not run once more.
     ids = read_table(spark, base_dir, "reading_lines").select(F.substring_index("line", ",", 1).alias("sensor_id"), "offset")
     return rolling.running_extreme(typed, "min", order="offset", layout=scan.measure(ids, ["sensor_id"], F.col("offset")))

@@ -32,6 +32,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The whole address of a path on its (Hadoop-compatible) file system."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (Hadoop-compatible) file system."""
     fs, p = _fs(spark, path)

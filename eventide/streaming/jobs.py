@@ -195,8 +195,8 @@ def start_carrying_last_row(stream: DataFrame, compute: Callable[[DataFrame], Da
         both = rows if prev is None else prev.select(*cols).withColumn("_old", F.lit(True)).unionByName(rows)
         both = both.persist()
         try:
-            fresh = both.filter(~F.col("_old")).select(order)
-            sink(compute(both.drop("_old")).join(fresh, order, "left_semi"), batch_id)
+            found = compute(both.drop("_old"))
+            sink(found if prev is None else found.join(prev.select(order), order, "left_anti"), batch_id)
             last = both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select("_r.*")
             snapshots.write(batch_id, last)
         finally:
