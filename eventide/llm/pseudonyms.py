@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data, as Spark expressions only.
 
-Card numbers, phone numbers, IP and mail addresses, dates and hexadecimal
-secrets are found by pattern and validated: a card number by its check digit, a
-date by the calendar, an address by its ranges. Each is then permuted within
+Card and bank account numbers, phone and US social security numbers, IP and mail
+addresses, dates and hexadecimal secrets are found by pattern and validated: card
+and account numbers by their check digits, a date by the calendar, an address by its ranges. Each is then permuted within
 its own format by a keyed Feistel network, so a card number becomes another
 valid card number. The permutation depends on the key and the value alone:
 equal values stay linked across documents, and different ones stay apart.
@@ -10,6 +10,8 @@ equal values stay linked across documents, and different ones stay apart.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,13 @@ _PHONE = (r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d\d[ .-
           r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)")
 _CARD = r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 _SECRET = r"[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-PERSONAL = rf"(?<![A-Za-z0-9._%+-])(?:{_MAIL}|{_SECRET}|{_IP}|{_DATE}|{_PHONE}|{_CARD})"
+_SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d)"
+_IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: A full stop or hyphen may stand before a value, as in "Tel.+49 30 ...", unless it continues a number.
+PERSONAL = rf"(?<![A-Za-z0-9_%+])(?<![0-9][.-])(?:{_MAIL}|{_SECRET}|{_IBAN}|{_IP}|{_DATE}|{_SOCIAL}|{_PHONE}|{_CARD})"
+
+#: The setting that holds the key.
+KEY_SETTING = "spark.eventide.pseudonymKey"
 
 #: Dates are permuted among the 270 x 270 days from this one on, up to August 2099.
 FIRST_DAY, DAY_SIDE = "1900-01-01", 270
@@ -97,6 +105,29 @@ def _card(m: Column, key: str) -> Column:
     return F.when(check_sum(m, False) % 10 == 0, renewed).otherwise(m)
 
 
+def _social(m: Column, key: str) -> Column:
+    """A US social security number as another one that can exist."""
+    area, group, serial = (F.substring(m, at, n).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    pair = permute_pair(area - 1 - F.when(area > 666, 1).otherwise(0), (group - 1) * 9999 + serial - 1, 898, 99 * 9999, key, "social")
+    return let(pair, lambda q: F.format_string(
+        "%03d-%02d-%04d", q["a"] + 1 + F.when(q["a"] >= 665, 1).otherwise(0), F.floor(q["b"] / 9999) + 1, q["b"] % 9999 + 1))
+
+
+def iban_remainder(country: Column, check: Column, account: Column) -> Column:
+    """What an account number leaves when divided by 97: 1 if its check digits are right."""
+    def add(r: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), r * 10 + F.ascii(c) - 48).when(c == " ", r).otherwise(r * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(F.concat(account, country, check), ""), F.lit(0), add)
+
+
+def _iban(m: Column, key: str) -> Column:
+    country = F.substring(m, 1, 2)
+    moved = let(permute_symbols(F.substr(m, F.lit(5)), key, "iban"), lambda a: F.concat(
+        country, F.lpad((98 - iban_remainder(country, F.lit("00"), a)).cast("string"), 2, "0"), a))
+    return F.when(iban_remainder(country, F.substring(m, 3, 2), F.substr(m, F.lit(5))) == 1, moved).otherwise(m)
+
+
 def _ip(m: Column, key: str) -> Column:
     def moved(p: Column) -> Column:
         pair = permute_pair(p[0].cast("long") * 256 + p[1].cast("long"), p[2].cast("long") * 256 + p[3].cast("long"), 65536, 65536, key, "ip")
@@ -134,7 +165,7 @@ def _pseudonym(m: Column, key: str) -> Column:
         return F.concat(head, permute_symbols(inner, key, "text"), tail)
 
     return (F.when(m.contains("@"), after("^", r"\.[A-Za-z]+")).when(m.rlike(f"^{_SECRET}$"), permute_symbols(m, key, "hex", 6))
-            .when(m.rlike(f"^{_IP}$"), _ip(m, key)).when(m.rlike(f"^{_DATE}$"), _date(m, key))
+            .when(m.rlike(f"^{_IBAN}$"), _iban(m, key)).when(m.rlike(f"^{_SOCIAL}$"), _social(m, key)).when(m.rlike(f"^{_IP}$"), _ip(m, key)).when(m.rlike(f"^{_DATE}$"), _date(m, key))
             .when(m.rlike(f"^{_PHONE}$"), after(r"^\+\d{1,3}(?=\D)")).otherwise(_card(m, key)))
 
 
@@ -156,8 +187,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, let(found, replaced))
 
 
-def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "change-me") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key from the session's settings. Where none is set, a new secret one: values then stay linked within this job only."""
+    return spark.conf.get(KEY_SETTING, None) or token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
     """All documents with personal data replaced, and whether a text changed."""
+    key = key or pseudonym_key(spark)
     docs = read_table(spark, base_dir, "documents")
     return pseudonymise(docs.withColumn("_before", F.xxhash64("text")), key).withColumn(
         "changed", F.xxhash64("text") != F.col("_before")).drop("_before")

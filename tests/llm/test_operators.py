@@ -311,3 +311,17 @@ def test_documents_without_or_with_very_large_ids(spark, tmp_path):
     assert {p.doc_id for p in pieces} == set(ids) and sum(p.start == 0 for p in pieces) == len(ids)
     token_files.write_token_files(docs, str(tmp_path / "ids"), path, end_id=0)
     assert [r.doc_id for r in token_files.read_token_files(spark, str(tmp_path / "ids")).sort("start").collect()] == [None, None, 7, 7, 2**62, 2**62 + 1]
+
+
+def test_pseudonyms_after_stops_and_hyphens_and_of_account_numbers(spark):
+    # Made up for the test; the account numbers are published examples with right check digits.
+    texts = ["Tel.+49 30 1234 5678", "No.4111111111111111", "call-555-123-4567", "pay DE89 3704 0044 0532 0130 00 now", "to GB82WEST12345698765432.",
+             "SSN 123-45-6789"]
+    kept = ["DE88 3704 0044 0532 0130 00", "version 1.2.3-4.5.6.7.8", "SSN 000-12-3456", "666-12-3456"]
+    rows = spark.createDataFrame(list(enumerate(texts + kept)), "doc_id long, text string")
+    out = [r.text for r in pseudonyms.pseudonymise(rows, "key").sort("doc_id").collect()]
+    assert all(a != b and re.sub("[0-9]", "0", re.sub("(?<=GB..)[A-Z]{4}", "WEST", b)) == re.sub("[0-9]", "0", a) for a, b in zip(texts, out))
+    assert out[len(texts):] == kept
+    for account in (out[3][4:-4], out[4][3:-1]):
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
