@@ -54,7 +54,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with personal data replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(docs, key="change-me")
+    return pseudonyms.pseudonymise(docs, key=pseudonyms.pseudonym_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
