@@ -108,3 +108,11 @@ def written_time(c: Column | str) -> Column:
     day = F.when(c.rlike(shape), F.substring(c, 1, 10).try_cast("date"))
     hours, minutes, seconds = (F.substring(c, at, 2).try_cast("int") for at in (12, 15, 18))
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400 + hours * 3600 + minutes * 60 + seconds)
+
+
+def written_date(c: Column | str) -> Column:
+    """The date of a text ``YYYY-M-D``, ``YYYY/M/D`` or ``YYYYMMDD`` in ASCII digits; null unless it is exactly that and real."""
+    c = _col(c)
+    shape = r"^(?!0000)([0-9]{4})(?:([-/])([0-9]{1,2})\2([0-9]{1,2})|([0-9]{2})([0-9]{2}))\z"
+    month, day = (F.lpad(F.concat(F.regexp_extract(c, shape, a), F.regexp_extract(c, shape, b)), 2, "0") for a, b in ((3, 5), (4, 6)))
+    return F.when(c.rlike(shape), F.concat_ws("-", F.regexp_extract(c, shape, 1), month, day).try_cast("date"))

@@ -87,3 +87,58 @@ p AS (SELECT a.user_id, min({'t': ts, 's': seq}) AS at FROM user_actions a JOIN
 SELECT u.user_id, l.at.t AS login_ts, v.at.t AS view_ts, c.at.t AS cart_ts, p.at.t AS pay_ts
 FROM u LEFT JOIN l USING (user_id) LEFT JOIN v USING (user_id) LEFT JOIN c USING (user_id) LEFT JOIN p USING (user_id)
 """
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active on each later day up to the table's last."""
+    days = read_table(spark, base_dir, "user_actions").select("user_id", utc_day_of_timestamp("ts").alias("day"))
+    users = days.groupBy("user_id").agg(F.collect_set("day").alias("days")).withColumn("first_day", F.array_min("days"))
+    active = users.select("first_day", F.explode("days").alias("day")).groupBy("first_day", F.date_diff("day", "first_day").alias("day_no")).agg(
+        F.count("*").alias("n_active"))
+    last = days.agg(F.max("day")).first()[0]
+    cohorts = users.groupBy("first_day").agg(F.count("*").alias("cohort_size")).withColumn(
+        "day_no", F.explode(F.sequence(F.lit(0), F.date_diff(F.lit(last).cast("date"), "first_day"))))
+    n_active = F.coalesce("n_active", F.lit(0))
+    return cohorts.join(active, ["first_day", "day_no"], "left").select(
+        "first_day", "day_no", "cohort_size", n_active.alias("n_active"), (n_active / F.col("cohort_size")).alias("share"))
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, (ts AT TIME ZONE 'UTC')::DATE AS day FROM user_actions),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id),
+c AS (SELECT first_day, count(*) AS cohort_size, unnest(range(0, (SELECT max(day) FROM d) - first_day + 1)) AS day_no FROM f GROUP BY first_day),
+a AS (SELECT first_day, day - first_day AS day_no, count(*) AS n FROM d JOIN f USING (user_id) GROUP BY ALL)
+SELECT first_day, day_no::INTEGER AS day_no, cohort_size, coalesce(n, 0) AS n_active, coalesce(n, 0) / cohort_size AS share
+FROM c LEFT JOIN a USING (first_day, day_no)
+"""
+
+
+def peak_concurrent_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, the users active at its start, the most at any one moment, and the first moment with that many.
+
+    Starts and ends of sessions count up and down along one line of time, which a scan adds up in blocks.
+    """
+    sessions = user_sessions(spark, base_dir).select("session_start", "session_end")
+    hour_us = 3_600_000_000
+    changes = sessions.select(F.explode(F.array(
+        F.struct(F.unix_micros("session_start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.unix_micros("session_end").alias("at"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
+    span = changes.agg(F.floor(F.min("at") / hour_us).alias("first"), F.floor(F.max("at") / hour_us).alias("last")).where("first is not null")
+    hours = span.select(F.explode(F.sequence("first", "last")).alias("h")).select((F.col("h") * hour_us).alias("at"), F.lit(0).alias("change"))
+    moments = changes.unionByName(hours).groupBy("at").agg(F.sum("change").alias("change"))
+    active = scan.prefix_scan(moments, [], ["at"], [scan.running_sum("active", F.col("change"))])
+    start = F.floor(F.col("at") / hour_us) * hour_us
+    peak = F.max(F.struct("active", (-F.col("at")).alias("earlier")))
+    return active.groupBy(start.alias("hour")).agg(F.max(F.when(F.col("at") == start, F.col("active"))).alias("active_at_start"), peak.alias("peak")).select(
+        F.timestamp_micros("hour").alias("hour"), "active_at_start", F.col("peak.active").alias("peak_users"),
+        F.timestamp_micros(-F.col("peak.earlier")).alias("peak_at"))
+
+
+PEAK_CONCURRENT_USERS_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL}),
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(session_start)), date_trunc('hour', max(session_end)), INTERVAL 1 HOUR)) AS hour FROM s),
+m AS (SELECT session_start AS moment FROM s UNION SELECT session_end FROM s UNION SELECT hour FROM h),
+a AS (SELECT moment, (SELECT count(*) FROM s WHERE session_start <= moment AND moment < session_end) AS n FROM m)
+SELECT hour, max(n) FILTER (WHERE moment = hour) AS active_at_start, max(n) AS peak_users, arg_max(moment, {{'n': n, 'e': -epoch_us(moment)}}) AS peak_at
+FROM a JOIN h ON date_trunc('hour', moment) = hour GROUP BY hour
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import has_referee
+from eventide.functions.columns import has_referee, written_date
 from eventide.operators import dedupe, lookup
 from eventide.session import new_scratch_path, written
+from eventide.sources.files import write_apart
 from eventide.sources.stores import KeyedTableStore
 from eventide.tables import read_table
 
@@ -129,3 +130,30 @@ SELECT w.seq, c.com_id, w.city_name AS written_name, n.city_name AS current_name
 FROM ({COMPANY_CITY_ENRICHMENT_SQL}) w JOIN ({PREFIX_LOOKUP_SNAPSHOT_SQL}) n USING (seq) JOIN companies c USING (seq)
 WHERE w.city_name <> n.city_name
 """
+
+
+def company_register(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """One row per company from all its records: latest names, last readable start date, current city.
+
+    Records whose id is no longer than a city code go to a rejects table under ``folder``.
+    """
+    records, _ = write_apart(read_table(spark, base_dir, "companies"), F.length("com_id") > 6, folder or new_scratch_path(spark, "register"))
+    start = written_date("start_time")
+    latest = records.groupBy("com_id").agg(
+        F.max_by(F.struct("com_name", "owner", "tel"), "seq").alias("r"),
+        F.max_by(start, F.when(start.isNotNull(), F.col("seq"))).alias("start_date"), F.count("*").alias("n_records"))
+    named = lookup.snapshot_lookup(latest, city_prefix(F.col("com_id")), read_table(spark, base_dir, "city_codes"), "city_id", "city_name", F.lit(MISS))
+    return named.select("com_id", "r.com_name", "r.owner", "r.tel", "start_date", "city_name", "n_records")
+
+
+COMPANY_REGISTER_SQL = r"""
+WITH c AS (SELECT *, CASE WHEN regexp_full_match(start_time, '[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}|/[0-9]{1,2}/[0-9]{1,2}|[0-9]{4})')
+    AND start_time NOT LIKE '0000%' THEN try_cast(CASE WHEN length(start_time) = 8 AND regexp_full_match(start_time, '[0-9]+')
+    THEN start_time[1:4] || '-' || start_time[5:6] || '-' || start_time[7:8] ELSE replace(start_time, '/', '-') END AS DATE) END AS day
+  FROM companies WHERE length(com_id) > 6),
+d AS (SELECT city_id, arg_max(city_name, seq) AS city_name FROM city_codes GROUP BY city_id),
+r AS (SELECT com_id, max({'s': seq, 'v': com_name}).v AS com_name, max({'s': seq, 'v': owner}).v AS owner, max({'s': seq, 'v': tel}).v AS tel,
+  max({'s': seq, 'v': day}) FILTER (WHERE day IS NOT NULL).v AS start_date, count(*) AS n_records FROM c GROUP BY com_id)
+SELECT com_id, com_name, owner, tel, start_date, coalesce(city_name, 'not find') AS city_name, n_records
+FROM r LEFT JOIN d ON substr(com_id, 1, 6) = city_id
+"""

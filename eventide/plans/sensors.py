@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import utc_day_of_seconds, valid_number, valid_sum
-from eventide.operators import alerts, dedupe, incidents, ingest, joins, rolling, routing, scan, windows
+from eventide.operators import alerts, dedupe, incidents, ingest, joins, rolling, routing, scan, series, windows
 from eventide.session import new_scratch_path
 from eventide.sources.files import write_apart
 from eventide.tables import read_table
@@ -561,3 +561,32 @@ SELECT sensor_id, min(seq) AS start_seq, max(seq) AS end_seq, arg_min(ts, seq) A
   count(*) AS n_readings, count(*) FILTER (WHERE temp >= 100) AS n_alarm, max(temp) AS max_temp,
   max({'s': seq, 'n': next_seq}).n AS cleared_seq FROM c WHERE temp >= 80 GROUP BY sensor_id, cooled
 """
+
+
+def temperature_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings far outside their sensor's usual range, judged by exact medians."""
+    return series.outliers(readings(spark, base_dir))
+
+
+FINITE_SQL = "SELECT * FROM readings WHERE temp IS NOT NULL AND temp::VARCHAR NOT IN ('nan', 'inf', '-inf')"
+
+TEMPERATURE_OUTLIERS_SQL = f"""
+WITH k AS ({FINITE_SQL}),
+m AS (SELECT sensor_id, median(temp) AS median_temp FROM k GROUP BY sensor_id),
+d AS (SELECT k.seq, k.sensor_id, k.temp, m.median_temp, abs(temp - median_temp) AS apart FROM k JOIN m USING (sensor_id)),
+s AS (SELECT sensor_id, median(apart) AS spread FROM d GROUP BY sensor_id)
+SELECT seq, sensor_id, temp, median_temp, spread FROM d JOIN s USING (sensor_id) WHERE 0.6745 * apart > 3.5 * spread
+"""
+
+
+def sensor_hourly_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's temperature at every full hour, on a straight line between the readings around it."""
+    return series.regular_grid(readings(spark, base_dir)).withColumnRenamed("at", "hour")
+
+
+SENSOR_HOURLY_GRID_SQL = f"""
+WITH n AS (SELECT *, lead({{'ts': ts, 'temp': temp}}) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS later FROM ({FINITE_SQL})),
+h AS (SELECT *, unnest(range((ceil(ts / 3600.0))::BIGINT * 3600, coalesce(later.ts, ts + 1), 3600)) AS moment FROM n)
+SELECT sensor_id, to_timestamp(moment) AS hour, CASE WHEN moment = ts THEN temp ELSE temp + (later.temp - temp) * ((moment - ts) / (later.ts - ts)) END AS temp,
+  CASE WHEN moment = ts THEN 0 ELSE later.ts - ts END AS gap_s FROM h
+"""

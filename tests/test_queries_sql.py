@@ -51,6 +51,11 @@ CASES = [
     (words.file_keywords, words.FILE_KEYWORDS_SQL),
     (requests.site_traffic_hourly, requests.SITE_TRAFFIC_HOURLY_SQL),
     (companies.city_name_corrections, companies.CITY_NAME_CORRECTIONS_SQL),
+    (sensors.temperature_outliers, sensors.TEMPERATURE_OUTLIERS_SQL),
+    (sensors.sensor_hourly_grid, sensors.SENSOR_HOURLY_GRID_SQL),
+    (actions.user_retention, actions.USER_RETENTION_SQL),
+    (actions.peak_concurrent_users, actions.PEAK_CONCURRENT_USERS_SQL),
+    (companies.company_register, companies.COMPANY_REGISTER_SQL),
     (scores.filter_scores, scores.FILTER_SCORES_SQL),
     (scores.best_score_so_far, scores.BEST_SCORE_SO_FAR_SQL),
     (scores.class_course_leaderboard, scores.CLASS_COURSE_LEADERBOARD_SQL),
