@@ -7,7 +7,6 @@ import os
 import random
 import re
 import time
-import zlib
 from collections import Counter
 
 import numpy as np
