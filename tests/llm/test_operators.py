@@ -139,7 +139,7 @@ def test_benchmark_passages_in_scripts_without_spaces(spark):
     items = spark.createDataFrame([(1, chinese), (2, thai), (3, "几只羊?")], "item_id long, text string")
     texts = [f"请看下面的问题:{chinese}请回答", f"โจทย์{thai}ครับ", "他还剩下几只羊?", "今天天气很好,我们去公园散步吧。"]
     found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).sort("doc_id").collect()
-    assert [r["items"] for r in found] == [[1], [2], [], []]
+    assert [r["items"] for r in found] == [[1, 3], [2], [3], []]
 
 
 def test_edited_copies_of_repeated_and_templated_items(spark, monkeypatch):
@@ -175,6 +175,44 @@ def test_fingerprint_index_misses_nothing_within_its_radius():
         assert index.within_radius(value).tolist() == near
 
 
+def test_rewritten_stretches_of_long_items_stay_within_reach():
+    rng = np.random.default_rng(5)
+    for size in (50, 100, 150, 300, 600):
+        items = [[f"w{w}" for w in rng.integers(0, 5000, size)] for _ in range(100)]
+        index = decontamination.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+        found = 0
+        for i, words in enumerate(items):
+            lost = (size - 4) // 9 - 4  # a ninth of the shingles changes: similarity 0.8
+            at = int(rng.integers(1, size - lost))
+            copy = words[:at] + [f"n{k}" for k in range(lost)] + words[at + lost:]
+            around = [[f"x{w}" for w in rng.integers(0, 5000, 40)] for _ in range(2)]
+            found += index.items_in(" ".join(around[0] + copy + around[1])) == [i]
+        assert found >= 95, (size, found)
+
+
+def test_found_items_equal_a_search_of_all_windows():
+    rng = np.random.default_rng(6)
+    items = [[f"w{w}" for w in rng.integers(0, 9, int(rng.integers(1, 90)))] for _ in range(40)]
+    index = decontamination.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+
+    def runs(words, n=5):
+        return Counter(tuple(words[k:k + n]) for k in range(max(1, len(words) - n + 1)))
+
+    for _ in range(60):
+        words = [f"w{w}" for w in rng.integers(0, 9, 30)]
+        for i in rng.choice(40, 2):
+            copy = list(items[i])
+            copy[int(rng.integers(0, len(copy)))] = "w3"
+            words += copy
+        expected = []
+        for i, item in enumerate(items):
+            own = runs(item)
+            windows = (runs(words[k:k + len(item)]) for k in range(len(words) - len(item) + 1))
+            if any(sum((own & w).values()) >= 0.8 * sum((own | w).values()) for w in windows):
+                expected.append(i)
+        assert index.items_in(" ".join(words)) == expected
+
+
 def luhn(number: str) -> bool:
     digits = [int(c) for c in reversed(number) if c.isdigit()]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(digits)) % 10 == 0
