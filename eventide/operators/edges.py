@@ -8,11 +8,12 @@ keeping leading and inner empty tokens as edges to the empty friend.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import split_keep_inner
 from eventide.operators.joins import spread_join
+from eventide.session import written
 
 
 def friend_edges(lines: DataFrame, value: str = "value", order: str = "offset") -> DataFrame:
@@ -59,3 +60,33 @@ def friend_suggestions(edges: DataFrame, k: int = 10, blocks: int | None = None)
     counted = both.groupBy("user", "candidate").agg(F.count("*").alias("n_common"), F.max("known").alias("known")).where("not known")
     best = Window.partitionBy("user").orderBy(F.desc("n_common"), "candidate")
     return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user", "rank", "candidate", "n_common")
+
+
+def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Per user: influence, which adds up to 1, and n_listed_by, the number of people who list them.
+
+    People pass on the share ``follow`` of their influence in equal parts to those they
+    list, or to everybody if they list nobody; the rest is spread evenly. Listing
+    oneself counts for nothing. Rounds go on until no value changes by more than
+    ``tolerance`` times what everybody gets anyway, which proves that every value
+    lies within ``tolerance`` of the solution. Each round is written to the
+    scratch folder, so a lost executor costs part of one round.
+    """
+    listed = written(listings(edges).where(F.col("user") != F.col("friend")), "listings")
+    ends = listed.select("user", F.lit(1).alias("lists"), F.lit(0).alias("by")).unionByName(
+        listed.select(F.col("friend").alias("user"), F.lit(0).alias("lists"), F.lit(1).alias("by")))
+    users = written(ends.groupBy("user").agg(F.sum("lists").alias("n_lists"), F.sum("by").alias("n_listed_by")), "users")
+    n, silent = users.agg(F.count("*"), F.count(F.when(F.col("n_lists") == 0, 1))).first()
+    if not n:
+        return users.select("user", F.lit(0.0).alias("influence"), "n_listed_by")
+    now, unspent, change = users.withColumn("influence", F.lit(1 / n)), silent / n, 1.0
+    while change > tolerance / (1 + tolerance) * (1 - follow) / n:
+        shares = now.where("n_lists > 0").select("user", (F.col("influence") / F.col("n_lists")).alias("share"))
+        passed = listed.join(shares, "user").groupBy(F.col("friend").alias("user")).agg(F.sum("share").alias("share"))
+        value = (1 - follow) / n + follow * (F.coalesce("share", F.lit(0.0)) + unspent / n)
+        after = now.join(passed, "user", "left").select("user", "n_lists", "n_listed_by", value.alias("influence"), F.abs(value - F.col("influence")).alias("change"))
+        seen = Observation()
+        now = written(after.observe(seen, F.max("change").alias("change"), F.sum(F.when(F.col("n_lists") == 0, F.col("influence"))).alias("unspent")), "influence")
+        change, unspent = seen.get["change"], seen.get["unspent"] or 0.0
+        now = now.drop("change")
+    return now.select("user", "influence", "n_listed_by")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import utc_day_of_timestamp
-from eventide.operators import funnel, lookup, scan, windows
+from eventide.operators import funnel, lookup, reminders, scan, windows
 from eventide.tables import read_table
 
 
@@ -142,3 +142,26 @@ a AS (SELECT moment, (SELECT count(*) FROM s WHERE session_start <= moment AND m
 SELECT hour, max(n) FILTER (WHERE moment = hour) AS active_at_start, max(n) AS peak_users, arg_max(moment, {{'n': n, 'e': -epoch_us(moment)}}) AS peak_at
 FROM a JOIN h ON date_trunc('hour', moment) = hour GROUP BY hour
 """
+
+
+#: Minutes after which the user of a filled cart is reminded.
+CART_MINUTES = 30
+
+
+def cart_reminders(overdue: DataFrame) -> DataFrame:
+    """Overdue carts as reminders: the cart's row and time, and the row at which its time was up."""
+    return overdue.select("seq", "user_id", F.col("ts").alias("cart_ts"), F.col("due").alias("reminder_seq"))
+
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carts that their users neither paid nor filled again within 30 minutes."""
+    actions = read_table(spark, base_dir, "user_actions")
+    return cart_reminders(reminders.overdue(reminders.waits(actions, "user_id", "seq", "ts", F.col("action") == "cart", F.col("action") == "pay", CART_MINUTES)))
+
+
+ABANDONED_CARTS_SQL = """
+WITH a AS (SELECT seq, max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS clock FROM user_actions),
+s AS (SELECT seq, user_id, ts, action, lead(seq) OVER (PARTITION BY user_id ORDER BY seq) AS settled FROM user_actions WHERE action IN ('pay', 'cart')),
+c AS (SELECT s.*, (SELECT min(a.seq) FROM a WHERE a.seq > s.seq AND a.clock > s.ts + INTERVAL 30 MINUTE) AS due FROM s WHERE action = 'cart')
+SELECT seq, user_id, ts AS cart_ts, due AS reminder_seq FROM c WHERE due IS NOT NULL AND (settled IS NULL OR settled >= due)
+"""

@@ -65,3 +65,8 @@ r AS (SELECT c.*, row_number() OVER (PARTITION BY c.u ORDER BY n_common DESC, ca
   FROM c ANTI JOIN e ON e.u = c.u AND e.f = c.candidate)
 SELECT u AS "user", rank::INTEGER AS rank, candidate, n_common FROM r WHERE rank <= 10
 """
+
+
+def friend_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's influence: high if listed by many people who are influential themselves and list few others."""
+    return edges.influence(friend_edges(spark, base_dir))

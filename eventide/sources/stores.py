@@ -58,12 +58,15 @@ class KeyedTableStore:
     """A table with one row per ``key``; the row with the greatest ``order`` wins, and of equal ones the last written.
 
     ``buckets`` is fixed when the store is first written. A bucket is rewritten
-    whole once it has more than ``most_changes`` change files.
+    whole once it has more than ``most_changes`` change files. Rows are dealt to
+    buckets by the key, or by a part of it that ``bucket_by`` names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str, columns: Sequence[str], buckets: int = 16, most_changes: int = 8):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str, columns: Sequence[str], buckets: int = 16, most_changes: int = 8,
+                 bucket_by: str | None = None):
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
         self.columns, self.buckets, self.most_changes = list(columns), buckets, most_changes
+        self.bucket = F.pmod(F.xxhash64(bucket_by or key), F.lit(buckets))
 
     def versions(self) -> dict[int, str]:
         """Committed versions in ascending order, each ``change`` or ``whole``."""
@@ -88,9 +91,15 @@ class KeyedTableStore:
         latest = F.max_by(F.struct(*rows.columns), F.struct(self.order, "_version"))
         return rows.groupBy(self.key).agg(latest.alias("_r")).select("_r.*")
 
-    def current(self) -> DataFrame | None:
-        """The stored rows with the arrival column, or None when empty. Only buckets with changes are merged."""
+    def current(self, near: DataFrame | None = None) -> DataFrame | None:
+        """The stored rows with the arrival column, or None when empty. Only buckets with changes are merged.
+
+        With ``near``, only the buckets that its rows would go to are read.
+        """
         parts = self.parts()
+        if near is not None:
+            wanted = {r[0] for r in near.select(self.bucket).distinct().collect()}  # at most one row per bucket
+            parts = {bucket: folders for bucket, folders in parts.items() if bucket in wanted}
         if not parts:
             return None
         settled = [p[0] for p in parts.values() if len(p) == 1]
@@ -107,8 +116,7 @@ class KeyedTableStore:
 
     def _write(self, rows: DataFrame, kind: str) -> int:
         version = max(self.versions(), default=0) + 1
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
-        dealt = rows.withColumn("_version", F.lit(version)).withColumn("_bucket", bucket).repartition(self.buckets, "_bucket")
+        dealt = rows.withColumn("_version", F.lit(version)).withColumn("_bucket", self.bucket).repartition(self.buckets, "_bucket")
         dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{kind}={version}")
         return version
 

@@ -47,6 +47,7 @@ CASES = [
     (sensors.overheating_incidents, sensors.OVERHEATING_INCIDENTS_SQL),
     (scores.class_ranking, scores.CLASS_RANKING_SQL),
     (actions.purchase_funnel, actions.PURCHASE_FUNNEL_SQL),
+    (actions.abandoned_carts, actions.ABANDONED_CARTS_SQL),
     (friends.friend_suggestions, friends.FRIEND_SUGGESTIONS_SQL),
     (words.file_keywords, words.FILE_KEYWORDS_SQL),
     (requests.site_traffic_hourly, requests.SITE_TRAFFIC_HOURLY_SQL),
