@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from eventide.llm import (chat_format, decontamination, near_duplicates, packing, page_text, pseudonyms, quality_rules, token_counts,
+from eventide.llm import (chat_format, components, decontamination, near_duplicates, packing, page_text, pseudonyms, quality_rules, token_counts,
                           token_files, toxicity)
 from eventide.llm.tokenizing import tokenizer_path
 
@@ -125,6 +125,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.group_near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_components_with_more_hubs_than_stay_in_place(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUBS", 2)
+    rng = random.Random(8)
+    pairs = [(hub, hub + rng.randrange(1, 400)) for hub in (0, 1000, 2000, 3000) for _ in range(300)]
+    pairs += [(5000 + i, 5001 + i) for i in range(40)] + [(2005, 3005), (2000, 3000), (7, 7)]
+    root = {x: x for pair in pairs for x in pair}
+    for _ in range(60):
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    found = components.components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    linked = {x for a, b in pairs if a != b for x in (a, b)}
+    assert len(found) == len(linked) and {r.node: r.root for r in found} == {x: root[x] for x in linked}
+
+
 def test_benchmark_passages(spark):
     item = "the quick brown fox jumps over the lazy dog near the old river bank on a cold day"
     items = spark.createDataFrame([(5, item), (6, "too short"), (7, None)], "item_id long, text string")
