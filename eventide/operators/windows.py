@@ -3,6 +3,8 @@
 * Time windows (tumbling and sliding, event or processing time) are Spark's
   ``window`` grouping: a hash aggregate with map-side partial aggregation, so
   a hot key is combined before the shuffle.
+* Sliding windows of fixed figures (``sliding_window``) move each row once, not
+  once per window, and read their figures off ordered rows.
 * Lateness is replayed per row: the watermark a row meets is the greatest
   event time of all earlier arrivals (any key) minus the delay. That running
   maximum is a two-level scan over arrival-number blocks, never one partition.
@@ -100,6 +102,39 @@ def time_window(df: DataFrame, time: Column, size: str, slide: str | None, keys:
     )
 
 
+#: Slides that one group of rows spans: it bounds what a task holds of a busy key.
+SPAN_SLIDES = 4096
+
+
+def sliding_window(df: DataFrame, time: Column, size: str, slide: str, keys: list[str], aggs: dict[str, Column],
+                   span: int = SPAN_SLIDES) -> DataFrame:
+    """As ``time_window`` for windows that overlap, ``size`` being a multiple of ``slide``; ``aggs`` can't be distinct counts.
+
+    Rows are grouped by key and a span of time, so each is shuffled once; those
+    shortly after the end of a span also go to the span before, whose last windows reach
+    them. A window's figures are those of its last row over the slides before it,
+    so they come in order, without a table of all windows in memory.
+    """
+    size_us, slide_us = _micros(size), _micros(slide)
+    n = size_us // slide_us
+    if n * slide_us != size_us:
+        raise ValueError(f"{size} is not a multiple of {slide}")
+    at = F.floor(F.unix_micros(time) / slide_us)
+    spans = F.explode(F.sequence(F.floor((F.col("_at") - (n - 1)) / span), F.floor(F.col("_at") / span)))
+    rows = df.withColumn("_at", at).withColumn("_span", spans)
+    w = Window.partitionBy(*keys, "_span").orderBy("_at")
+    figures = [F.struct(*[a.over(w.rangeBetween(-k, 0)).alias(name) for name, a in aggs.items()]).alias(f"_w{k}") for k in range(n)]
+    seen = rows.select(*keys, "_at", "_span", F.lead("_at").over(w).alias("_next"), *figures)
+    found = []
+    for k in range(n):
+        first = F.col("_at") - k
+        # The next row lies past the window's end, so this one is its last.
+        closes = (F.floor(first / span) == F.col("_span")) & F.coalesce(F.col("_next") >= first + n, F.lit(True))
+        found.append(F.when(closes, F.struct((first * slide_us).alias("_ws"), F.col(f"_w{k}").alias("_w"))))
+    return seen.select(*keys, F.inline(F.array_compact(F.array(*found)))).select(
+        *keys, F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros(F.col("_ws") + size_us).alias("window_end"), "_w.*")
+
+
 def _micros(duration: str) -> int:
     n, unit = duration.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,

@@ -379,7 +379,7 @@ FROM readings GROUP BY sensor_id, {US} // 10000000
 
 
 def _sliding(r: DataFrame, aggs: dict) -> DataFrame:
-    return windows.time_window(r, F.col("ingest_ts"), "10 seconds", "2 seconds", ["sensor_id"], aggs)
+    return windows.sliding_window(r, F.col("ingest_ts"), "10 seconds", "2 seconds", ["sensor_id"], aggs)
 
 
 SLIDES_SQL = f"""
