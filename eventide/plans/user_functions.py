@@ -31,13 +31,12 @@ def keyed_fold(spark: SparkSession, base_dir: str) -> DataFrame:
                           "seq long, sensor_id string, prev_temp double, temp double")
 
 
-def window_summary(key: tuple, bounds: tuple, rows: dict) -> list[tuple]:
-    """A window function: the key, the bounds and a summary of all rows of the window."""
+def window_summary(keys: tuple, bounds: tuple, rows: dict, at: np.ndarray) -> list[np.ndarray]:
+    """A function of many windows: their keys, bounds and a summary of all rows of each."""
     temps = rows["temp"].astype("float64")
-    valid = temps[~np.isnan(temps)]
-    seqs = rows["seq"]
-    return [(key[0], bounds[0], bounds[1], len(seqs), float(valid.sum()) if len(valid) else None,
-             int(seqs.min()), int(seqs.max()))]
+    valid = ~np.isnan(temps)
+    sums = np.where(np.logical_or.reduceat(valid, at), np.add.reduceat(np.where(valid, temps, 0.0), at), np.nan)
+    return [keys[0], *bounds, np.diff(np.append(at, len(temps))), sums, np.minimum.reduceat(rows["seq"], at), np.maximum.reduceat(rows["seq"], at)]
 
 
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,4 +44,4 @@ def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     r = read_table(spark, base_dir, "readings").select("seq", "sensor_id", "temp", "ingest_ts")
     return udf.window_apply(r, ["sensor_id"], "ingest_ts", 10, 2, window_summary,
                             "sensor_id string, window_start timestamp, window_end timestamp, n_rows long, "
-                            "sum_temp double, first_seq long, last_seq long", order="seq")
+                            "sum_temp double, first_seq long, last_seq long", order="seq", many=True)
