@@ -34,3 +34,10 @@ def test_sliding_windows_over_spans_of_any_length(spark, span):
     found = [((r.k, r.start), (r.most, r.first, r.last, r.n)) for r in out.withColumn("start", F.unix_seconds("window_start")).collect()]
     expected = {at: (max((x[3] for x in own if x[3] is not None), default=None), own[0][2], own[-1][2], len(own)) for at, own in in_windows(rows, 10, 2).items()}
     assert len(found) == len(expected) and dict(found) == expected
+
+
+def test_rows_are_shuffled_once_and_not_once_per_window(spark):
+    df = spark.createDataFrame(made_up_rows(50), SCHEMA)
+    out = windows.sliding_window(df, F.timestamp_seconds("t"), "10 seconds", "2 seconds", ["k"], {"total": F.sum("v"), "last": F.max_by("t", "seq")})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
