@@ -181,16 +181,31 @@ def default_blocks(df: DataFrame) -> int:
     return max(4 * shuffle, 32)
 
 
+#: Rows that one task should order or group at most. Larger inputs get more tasks than the session's setting.
+TASK_ROWS = 500_000
+
+
+def tasks(df: DataFrame, rows: int | None = None) -> int:
+    """Tasks for a shuffle of all rows of ``df``: the session's setting, or more so that none gets much over ``TASK_ROWS``.
+
+    ``rows`` is their number if it is known; counting a table of files reads only their footers.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(least, math.ceil((df.count() if rows is None else rows) / TASK_ROWS))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a scan cuts its input: the keys that are cut into blocks, each with the rising values at which its later blocks start.
 
     ``hot`` has a row (key values, cuts) per such key. Together they have
     at most twice as many blocks as asked for, whatever the number of keys.
+    ``rows`` is the size of the input.
     """
 
     schema: StructType
     hot: list[tuple]
+    rows: int = 0
 
 
 def measure(df: DataFrame, keys: Sequence[str], block_by: Column, blocks: int | None = None) -> Layout:
@@ -211,18 +226,20 @@ def measure(df: DataFrame, keys: Sequence[str], block_by: Column, blocks: int |
         total = max((r["_n"] for r in rows if r["_all"]), default=0)
         large = [(*[r[k] for k in keys], math.ceil(r["_n"] * n / total)) for r in rows if not r["_all"] and r["_n"] > max(1, total // n)]
         if not large:
-            return Layout(schema, [])
+            return Layout(schema, [], total)
         shares = StructType([*schema.fields[:-1], StructField("_share", IntegerType())])
         hot = F.broadcast(df.sparkSession.createDataFrame(large, shares))  # fewer rows than blocks
         values = values.join(hot, [F.col(k) == F.col(f"_cut_key{i}") for i, k in enumerate(keys)])
         most = max(r[-1] for r in large)
     else:
-        values, most = values.withColumn("_share", F.lit(n)), n
+        total = values.count()
+        most = n if blocks else max(n, 4 * tasks(df, total))
+        values = values.withColumn("_share", F.lit(most))
     steps = F.percentile_approx("_by", [i / most for i in range(1, most)] or [0.5], 20 * most)
     found = values.groupBy(*keys, "_share").agg(steps.alias("_steps")).collect()
     # A key with fewer blocks than the largest one takes every so-manieth of the same quantiles.
     return Layout(schema, [(*[r[k] for k in keys], sorted({r["_steps"][i * most // r["_share"] - 1] for i in range(1, r["_share"])}))
-                           for r in found if r["_steps"]])
+                           for r in found if r["_steps"]], total)
 
 
 def _blocks_before(cuts: Column, value: Column, most: int) -> Column:
@@ -281,6 +298,10 @@ def prefix_scan(
     layout = layout or measure(df, keys, block_by, blocks)
     base = with_blocks(df, keys, block_by, layout).withColumn(ORDER, F.struct(*[F.col(c) for c in order]))
 
+    n = tasks(df, layout.rows)
+    if n > tasks(df, 0):
+        base = base.repartition(n, *keys, BLOCK)
+
     wl = Window.partitionBy(*keys, BLOCK).orderBy(*[F.col(c) for c in order])
     local = base.select("*", *[p.local(wl).alias(f"_l_{p.name}") for p in parts])
     columns = [F.col(c) for c in df.columns]

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
+
 
 def _columns(schema: str) -> list[str]:
     return [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -75,8 +77,7 @@ def window_apply(df: DataFrame, keys: Sequence[str], time: str, size_s: int, sli
     at = F.floor(F.unix_micros(F.col(time)) / slide_us)
     spans = F.explode(F.sequence(F.floor((at - (copies - 1)) / SPAN_SLIDES), F.floor(at / SPAN_SLIDES)))
     group = [*keys, "_span"]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = df.withColumn("_us", F.unix_micros(F.col(time))).withColumn("_span", spans).repartition(n, *group).sortWithinPartitions(*group, "_us")
+    staged = df.withColumn("_us", F.unix_micros(F.col(time))).withColumn("_span", spans).repartition(scan.tasks(df), *group).sortWithinPartitions(*group, "_us")
     cols, data_cols = _columns(out_schema), list(df.columns)
 
     def results(rows: pd.DataFrame, number: np.ndarray, opened: int | None, closed: int | None) -> pd.DataFrame | None:

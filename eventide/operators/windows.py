@@ -60,8 +60,10 @@ def event_time_window_min(df: DataFrame, key: str = "sensor_id", order: str = "s
     kept = lateness_marks(df, order, ts, size_s, blocks).filter(~late_flag(delay_s))
     start = F.floor(F.col(ts) / size_s) * size_s
     pick = F.max_by if stamp == "last" else F.min_by
+    # Windows hold few rows each, so all of them come to as many tasks as their number needs.
+    dealt = kept.withColumn("_ws", start.cast("long")).repartition(scan.tasks(df), key, "_ws")
     return (
-        kept.groupBy(key, start.cast("long").alias("_ws"))
+        dealt.groupBy(key, "_ws")
         .agg(
             F.min(valid_number(value)).alias(f"min_{value}"),
             pick(F.col(ts), F.col(order)).alias(f"{stamp}_{ts}"),
@@ -122,6 +124,7 @@ def sliding_window(df: DataFrame, time: Column, size: str, slide: str, keys: lis
     at = F.floor(F.unix_micros(time) / slide_us)
     spans = F.explode(F.sequence(F.floor((F.col("_at") - (n - 1)) / span), F.floor(F.col("_at") / span)))
     rows = df.withColumn("_at", at).withColumn("_span", spans)
+    rows = rows.repartition(scan.tasks(df), *keys, "_span")
     w = Window.partitionBy(*keys, "_span").orderBy("_at")
     figures = [F.struct(*[a.over(w.rangeBetween(-k, 0)).alias(name) for name, a in aggs.items()]).alias(f"_w{k}") for k in range(n)]
     seen = rows.select(*keys, "_at", "_span", F.lead("_at").over(w).alias("_next"), *figures)
