@@ -18,7 +18,7 @@ def readings(spark):
                                     (F.col("id") * 5 - F.col("id") % 11 * 9).alias("ts"), (F.col("id") * 37 % 101).cast("double").alias("temp"))
 
 
-@pytest.mark.parametrize("stamp", ["last"])
+@pytest.mark.parametrize("stamp", ["last", "first"])
 def test_event_time_windows_get_tasks_by_their_rows(readings, monkeypatch, stamp):
     expected = {tuple(r) for r in windows.event_time_window_min(readings, stamp=stamp).collect()}
     monkeypatch.setattr(scan, "TASK_ROWS", 50)
