@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import scan
 from eventide.operators.lookup import maybe_broadcast
+from eventide.session import written
 
 
 def finite(df: DataFrame, value: str) -> DataFrame:
@@ -14,24 +15,27 @@ def finite(df: DataFrame, value: str) -> DataFrame:
     return df.where(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))))
 
 
-def exact_medians(df: DataFrame, key: str, value: str, order: str, blocks: int | None = None) -> DataFrame:
+def exact_medians(df: DataFrame, key: str, value: str, order: str, totals: DataFrame, blocks: int | None = None) -> DataFrame:
     """``key`` and ``median``: the middle value, or the mean of the two middle ones, of its finite values.
 
-    Rows are numbered by value in blocks, so a busy key's values are never sorted or held by one task.
+    ``totals`` has each key's number of rows, ``_all``. Rows are numbered by value in blocks, so a busy key's values are never sorted or held by one task.
     """
     spread = F.greatest(F.least(F.col(value), F.lit(1e12)), F.lit(-1e12)) * 1000
     numbered = scan.prefix_scan(df.select(key, value, order), [key], [value, order], [scan.running_count("_n")], F.floor(spread), blocks)
-    totals = maybe_broadcast(df.groupBy(key).agg(F.count("*").alias("_all")))
     middle = F.col("_n").between(F.floor((F.col("_all") + 1) / 2), F.floor((F.col("_all") + 2) / 2))
-    return numbered.join(totals, key).where(middle).groupBy(key).agg(F.avg(value).alias("median"))
+    return numbered.join(maybe_broadcast(totals), key).where(middle).groupBy(key).agg(F.avg(value).alias("median"))
 
 
 def outliers(df: DataFrame, key: str = "sensor_id", value: str = "temp", order: str = "seq", limit: float = 3.5, blocks: int | None = None) -> DataFrame:
-    """Rows far from their key's median: 0.6745 times the distance exceeds ``limit`` times the median distance (``spread``)."""
+    """Rows far from their key's median: 0.6745 times the distance exceeds ``limit`` times the median distance (``spread``).
+
+    What is known of each key is written to the scratch folder once, so that no step orders all rows again for the next.
+    """
     kept = finite(df, value).select(order, key, value)
-    medians = maybe_broadcast(exact_medians(kept, key, value, order, blocks).withColumnRenamed("median", f"median_{value}"))
+    totals = written(kept.groupBy(key).agg(F.count("*").alias("_all")), "totals")
+    medians = maybe_broadcast(written(exact_medians(kept, key, value, order, totals, blocks).withColumnRenamed("median", f"median_{value}"), "medians"))
     apart = kept.join(medians, key).withColumn("_apart", F.abs(F.col(value) - F.col(f"median_{value}")))
-    spreads = maybe_broadcast(exact_medians(apart, key, "_apart", order, blocks).withColumnRenamed("median", "spread"))
+    spreads = maybe_broadcast(written(exact_medians(apart, key, "_apart", order, totals, blocks).withColumnRenamed("median", "spread"), "spreads"))
     return apart.join(spreads, key).where(0.6745 * F.col("_apart") > limit * F.col("spread")).select(order, key, value, f"median_{value}", "spread")
 
 

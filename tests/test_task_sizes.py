@@ -1,11 +1,11 @@
-"""Large inputs get more tasks; rows are made up."""
+"""Large inputs get more tasks, and what a job knows of its keys is neither computed twice nor sent through the driver; rows are made up."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import scan, windows
+from eventide.operators import scan, series, windows
 
 
 def plan_of(df) -> str:
@@ -25,3 +25,8 @@ def test_event_time_windows_get_tasks_by_their_rows(readings, monkeypatch, stamp
     out = windows.event_time_window_min(readings, stamp=stamp)
     assert plan_of(out).count(", 20), REPARTITION_BY_NUM") >= 2
     assert {tuple(r) for r in out.collect()} == expected
+
+
+def test_medians_are_not_worked_out_again_by_later_steps(readings):
+    plan = plan_of(series.outliers(readings))
+    assert "Window" not in plan and "Sort " not in plan
