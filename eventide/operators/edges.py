@@ -62,6 +62,17 @@ def friend_suggestions(edges: DataFrame, k: int = 10, blocks: int | None = None)
     return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user", "rank", "candidate", "n_common")
 
 
+def passed_on(listed: DataFrame, now: DataFrame, evenly: float, follow: float) -> DataFrame:
+    """One round of ``influence``: everybody's new value and its change; ``evenly`` is what each user gets anyway.
+
+    Both joins are merge joins: a broadcast in every round would send all users through the driver again and again.
+    """
+    shares = now.where("n_lists > 0").select("user", (F.col("influence") / F.col("n_lists")).alias("share"))
+    passed = listed.join(shares.hint("merge"), "user").groupBy(F.col("friend").alias("user")).agg(F.sum("share").alias("share"))
+    value = evenly + follow * F.coalesce("share", F.lit(0.0))
+    return now.join(passed.hint("merge"), "user", "left").select("user", "n_lists", "n_listed_by", value.alias("influence"), F.abs(value - F.col("influence")).alias("change"))
+
+
 def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Per user: influence, which adds up to 1, and n_listed_by, the number of people who list them.
 
@@ -81,10 +92,7 @@ def influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 5e-4) -
         return users.select("user", F.lit(0.0).alias("influence"), "n_listed_by")
     now, unspent, change = users.withColumn("influence", F.lit(1 / n)), silent / n, 1.0
     while change > tolerance / (1 + tolerance) * (1 - follow) / n:
-        shares = now.where("n_lists > 0").select("user", (F.col("influence") / F.col("n_lists")).alias("share"))
-        passed = listed.join(shares, "user").groupBy(F.col("friend").alias("user")).agg(F.sum("share").alias("share"))
-        value = (1 - follow) / n + follow * (F.coalesce("share", F.lit(0.0)) + unspent / n)
-        after = now.join(passed, "user", "left").select("user", "n_lists", "n_listed_by", value.alias("influence"), F.abs(value - F.col("influence")).alias("change"))
+        after = passed_on(listed, now, (1 - follow + follow * unspent) / n, follow)
         seen = Observation()
         now = written(after.observe(seen, F.max("change").alias("change"), F.sum(F.when(F.col("n_lists") == 0, F.col("influence"))).alias("unspent")), "influence")
         change, unspent = seen.get["change"], seen.get["unspent"] or 0.0

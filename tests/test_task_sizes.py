@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import scan, series, windows
+from eventide.operators import edges, scan, series, windows
 
 
 def plan_of(df) -> str:
@@ -30,3 +30,11 @@ def test_event_time_windows_get_tasks_by_their_rows(readings, monkeypatch, stamp
 def test_medians_are_not_worked_out_again_by_later_steps(readings):
     plan = plan_of(series.outliers(readings))
     assert "Window" not in plan and "Sort " not in plan
+
+
+def test_a_round_of_influence_broadcasts_nothing(spark):
+    listed = spark.createDataFrame([("a", "b"), ("b", "c")], "user string, friend string")
+    now = spark.createDataFrame([("a", 1, 0, 0.5), ("b", 1, 1, 0.3), ("c", 0, 1, 0.2)], "user string, n_lists long, n_listed_by long, influence double")
+    after = edges.passed_on(listed, now, 0.1, 0.5)
+    assert "Broadcast" not in plan_of(after)
+    assert {r.user: round(r.influence, 9) for r in after.collect()} == {"a": 0.1, "b": 0.35, "c": 0.25}
