@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import split_keep_inner
+from eventide.operators import scan
 from eventide.operators.joins import spread_join
 from eventide.session import written
 
@@ -44,22 +45,51 @@ def listings(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("friend") != "").select("user", "friend").distinct()
 
 
+#: People that a user may list before those whom their friends list are counted in several groups.
+OWN_LIST = 1000
+
+
+def friends_in_common(lists: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Per person and candidate whom they don't list: ``n_common``, how many of those they list do; ``lists`` has person and lists (ids).
+
+    Lists travel whole to the people who follow their owner and are only spelled
+    out where they are counted, so no row per person, friend and candidate is shuffled.
+    """
+    groups = F.greatest(F.ceil(F.size("lists") / OWN_LIST), F.lit(1))
+    links = lists.select("person", groups.alias("groups"), F.explode("lists").alias("via"))
+    onward = lists.select(F.col("person").alias("via"), F.col("lists").alias("candidates"))
+    followed = links.groupBy("via").count().join(onward, "via")
+    counts = followed.agg(F.sum(F.col("count") * F.size("candidates"))).first()[0] or 0
+    n = scan.tasks(lists, counts // 2)  # each takes less room than a row
+    met = spread_join(links, onward, "via", "person", blocks or max(scan.default_blocks(lists), n), n)
+    # People's own lists come along, so that one grouping both counts and excludes.
+    both = met.select("person", "groups", "candidates", F.lit(False).alias("known")).unionByName(
+        lists.select("person", groups.alias("groups"), F.col("lists").alias("candidates"), F.lit(True).alias("known")))
+    part = F.when(F.col("groups") == 1, F.col("candidates")).otherwise(F.filter("candidates", lambda c: F.pmod(c, "groups") == F.col("group")))
+    dealt = both.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))).select(
+        "person", "group", "known", part.alias("candidates")).repartition(n, "person", "group")
+    return (dealt.select("person", "group", "known", F.explode("candidates").alias("candidate"))
+            .groupBy("person", "group", "candidate").agg(F.count("*").alias("n_common"), F.max("known").alias("known"))
+            .where(~F.col("known") & (F.col("candidate") != F.col("person"))).select("person", "candidate", "n_common"))
+
+
 def friend_suggestions(edges: DataFrame, k: int = 10, blocks: int | None = None) -> DataFrame:
-    """Per user, up to ``k`` people they don't list whom most of their friends list: user, rank, candidate, n_common.
+    """Per user, up to ``k`` people they don't list but whom most of their friends list: user, rank, candidate, n_common.
 
-    Ties rank by name. The followers of a popular person are dealt over several
-    tasks when they meet that person's own list, and each task keeps its best
-    ``k`` per user before users are brought together.
+    Ties rank by name. People are counted by ids that sort like their names. The
+    followers of a popular person are dealt over several tasks when they meet that
+    person's own list, and each task keeps its best ``k`` per user before users are brought together.
     """
-    listed = listings(edges)
-    onward = listed.select(F.col("user").alias("via"), F.col("friend").alias("candidate"))
-    paths = spread_join(listed.withColumnRenamed("friend", "via"), onward, "via", "user", blocks).where(F.col("candidate") != F.col("user"))
-    # Pairs that are listed already come along as rows, so that one grouping both counts and excludes.
-    both = paths.select("user", "candidate", F.lit(False).alias("known")).unionByName(
-        listed.select("user", F.col("friend").alias("candidate"), F.lit(True).alias("known")))
-    counted = both.groupBy("user", "candidate").agg(F.count("*").alias("n_common"), F.max("known").alias("known")).where("not known")
-    best = Window.partitionBy("user").orderBy(F.desc("n_common"), "candidate")
-    return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user", "rank", "candidate", "n_common")
+    listed = written(listings(edges), "listings")
+    people = written(listed.select(F.col("user").alias("name")).union(listed.select("friend")).distinct().sort("name")
+                     .select("name", F.monotonically_increasing_id().alias("id")), "people")
+    friends = spread_join(listed, people.toDF("friend", "id"), "friend", "user", blocks)
+    lists = written(friends.groupBy("user").agg(F.collect_list("id").alias("lists")).join(people.toDF("user", "person"), "user")
+                    .select("person", "lists"), "lists")
+    best = Window.partitionBy("person").orderBy(F.desc("n_common"), "candidate")
+    top = written(friends_in_common(lists, blocks).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "suggestions")
+    named = spread_join(top.withColumnRenamed("candidate", "id"), people.withColumnRenamed("name", "candidate"), "id", "person", blocks).drop("id")
+    return named.join(people.toDF("user", "person"), "person").select("user", "rank", "candidate", "n_common")
 
 
 def passed_on(listed: DataFrame, now: DataFrame, evenly: float, follow: float) -> DataFrame:

@@ -46,14 +46,17 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, time: str, lower:
     )
 
 
-def spread_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, blocks: int | None = None) -> DataFrame:
+def spread_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, blocks: int | None = None, tasks: int | None = None) -> DataFrame:
     """Inner join on ``key``, with the rows that ``many`` has of a frequent key dealt over several tasks.
 
     They are dealt by a hash of ``spread_by``; the few partners of a frequent key go to each of those tasks.
+    ``tasks`` is their number where the joined rows are much larger than the input, from which Spark would judge it.
     """
     dealt = F.xxhash64(spread_by)
     layout = scan.measure(many, [key], dealt, blocks)
     task = F.coalesce(scan.BLOCK, F.lit(-1))
     left = scan.with_blocks(many, [key], dealt, layout).withColumn(scan.BLOCK, task)
     right = scan.in_every_block(few, [key], layout).withColumn(scan.BLOCK, task)
+    if tasks:
+        left, right = (side.repartition(tasks, key, scan.BLOCK) for side in (left, right))
     return left.join(right, [key, scan.BLOCK]).drop(scan.BLOCK)

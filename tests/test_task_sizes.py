@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +40,12 @@ def test_a_round_of_influence_broadcasts_nothing(spark):
     after = edges.passed_on(listed, now, 0.1, 0.5)
     assert "Broadcast" not in plan_of(after)
     assert {r.user: round(r.influence, 9) for r in after.collect()} == {"a": 0.1, "b": 0.35, "c": 0.25}
+
+
+def test_lists_travel_whole_to_followers(spark, monkeypatch):
+    monkeypatch.setattr(edges, "OWN_LIST", 3)  # so that most people are counted in several groups
+    listed = {p: sorted({p * k % 23 for k in range(2, 3 + p % 9)}) for p in range(23)}
+    out = edges.friends_in_common(spark.createDataFrame([*listed.items()], "person long, lists array<long>"))
+    assert "explode(candidates" in plan_of(out).split("Exchange")[0]
+    expected = Counter((p, c) for p, own in listed.items() for via in own for c in listed[via] if c != p and c not in own)
+    assert {(r.person, r.candidate): r.n_common for r in out.collect()} == expected and out.count() == len(expected)
