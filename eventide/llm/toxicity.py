@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.components import saved
 from eventide.tables import read_table
 
 #: Labelled texts that the model is fitted on at most, those with the lowest hash of their id.
@@ -60,38 +61,51 @@ def scaled(total, words):
     return total * 10 / np.sqrt(np.maximum(words, 1) + 20)
 
 
+def word_counts(text: str | None) -> Counter:
+    """How often each word occurs in a text, in lower case."""
+    return Counter(_WORD.findall((text or "").lower()))
+
+
+def all_features(counts: Counter) -> list[str]:
+    """The distinct features of a text's words."""
+    return sorted({f for word in counts for f in features_of(word)})
+
+
+def is_typical(toxic_texts, clean_texts, texts: int, toxic: int):
+    """Whether a feature is typical of toxic texts, from the toxic and clean ones that hold it; ``toxic`` of all ``texts`` are."""
+    ratio = max(texts - toxic, 1) / max(toxic, 1)
+    return (toxic_texts >= MIN_TEXTS) & (toxic_texts * ratio >= MIN_RATIO * (clean_texts + 1))
+
+
+def found_in(counts: Counter, at: dict[str, int]) -> tuple[int, list[int], list[int]]:
+    """A text's number of words, and for each word with a feature in ``at`` that feature's place and the word's count."""
+    found = sorted((at[f], n) for word, n in counts.items() for f in features_of(word) if f in at)
+    return counts.total(), [k for k, _ in found], [n for _, n in found]
+
+
 def fit(texts: list[tuple[str | None, bool]]) -> SeverityModel:
-    """Fit the model to texts labelled toxic or not.
+    """Fit the model to a few texts in memory, labelled toxic or not; ``severity_model`` does so for tables."""
+    counted, flags = [word_counts(text) for text, _ in texts], [bool(flag) for _, flag in texts]
+    seen = {flag: Counter(f for counts, own in zip(counted, flags) if own == flag for f in all_features(counts)) for flag in (True, False)}
+    names = sorted(f for f, n in seen[True].items() if is_typical(n, seen[False][f], len(texts), sum(flags)))
+    at = {f: k for k, f in enumerate(names)}
+    return weighted(names, [(flag, *found_in(counts, at)) for counts, flag in zip(counted, flags)])
+
+
+def weighted(names: list[str], texts: list[tuple[bool, int, list[int], list[int]]]) -> SeverityModel:
+    """The model of the typical features ``names``, from each text's label and what ``found_in`` gives for it.
 
     Labels say only whether a text is toxic. Its grade comes from how densely
     it holds features typical of toxic texts: the thirds of toxic texts, by that
     density, are grades 1 to 3. Without toxic texts every severity is near 0.
     """
-    vocabulary: dict[str, int] = {}
-    found = []
-    for text, _ in texts:
-        counts = Counter(_WORD.findall((text or "").lower()))
-        found.append((np.array([vocabulary.setdefault(w, len(vocabulary)) for w in counts], np.int64), np.array([*counts.values()], np.int64)))
-    toxic, lengths = np.array([t for _, t in texts], bool), np.array([n.sum() for _, n in found], np.int64)
-    all_names = {"": 0}  # stands where a short word has fewer features
-    of_word = np.zeros((len(vocabulary), 1 + len(PREFIXES)), np.int64)
-    for w, i in vocabulary.items():
-        own = [all_names.setdefault(f, len(all_names)) for f in features_of(w)]
-        of_word[i, :len(own)] = own
-    seen = np.zeros((2, len(all_names)), np.int64)
-    for (words, _), flag in zip(found, toxic):
-        seen[int(flag), np.unique(of_word[words])] += 1
-    ratio = max(len(texts) - toxic.sum(), 1) / max(toxic.sum(), 1)
-    typical = (seen[1] >= MIN_TEXTS) & (seen[1] * ratio >= MIN_RATIO * (seen[0] + 1))
-    typical[0] = False
-    if not typical.any():
+    if not names:
         return SeverityModel({}, [8.0] * (GRADES - 1))
 
-    names = [f for f, i in all_names.items() if typical[i]]
-    row = np.repeat(np.arange(len(texts)), [len(w) for w, _ in found])
-    column, value = of_word[np.concatenate([w for w, _ in found])], scaled(np.concatenate([n for _, n in found]), lengths[row])
-    at, side = np.nonzero(typical[column])
-    row, column, value = row[at], (np.cumsum(typical) - 1)[column[at, side]], value[at]
+    toxic, lengths = np.array([t[0] for t in texts], bool), np.array([t[1] for t in texts], np.int64)
+    row = np.repeat(np.arange(len(texts)), [len(t[2]) for t in texts])
+    column = np.concatenate([np.array(t[2], np.int64) for t in texts])
+    value = scaled(np.concatenate([np.array(t[3], np.int64) for t in texts]), lengths[row])
     density = np.bincount(row, value, len(texts))
     grade = np.where(toxic, 1 + np.searchsorted(np.quantile(density[toxic], np.arange(1, GRADES - 1) / (GRADES - 1)), density), 0)
     above = grade[:, None] > np.arange(GRADES - 1)
@@ -111,11 +125,34 @@ def fit(texts: list[tuple[str | None, bool]]) -> SeverityModel:
 
 
 def severity_model(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> SeverityModel:
-    """Fit on at most ``most`` labelled texts; ``labels`` has doc_id and toxic (0 or 1)."""
+    """Fit on at most ``most`` labelled texts; ``labels`` has doc_id and toxic (0 or 1).
+
+    Texts stay with the tasks: only typical features, and where they occur, are brought together.
+    """
     chosen = (labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(most))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").sort("doc_id", "text").select("text", "toxic").collect()
-    return fit([tuple(r) for r in rows])
+    texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+
+    def features(batches):
+        for batch in batches:
+            own = [all_features(word_counts(t.as_py())) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.list_(pa.string()))], ["toxic", "features"])
+
+    n, toxic = texts.agg(F.count("*"), F.count_if("toxic")).first()
+    seen = (texts.mapInArrow(features, "toxic boolean, features array<string>").select("toxic", F.explode("features").alias("feature"))
+            .groupBy("feature").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
+    names = sorted(r.feature for r in seen.where(is_typical(F.col("toxic"), F.col("clean"), n, toxic)).select("feature").collect())
+
+    def places(batches):
+        at = {f: k for k, f in enumerate(names)}
+        for batch in batches:
+            words, columns, counts = zip(*(found_in(word_counts(t.as_py()), at) for t in batch.column("text"))) if batch.num_rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()), batch.column("toxic"), pa.array(words, pa.int64()), pa.array(columns, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))],
+                ["doc_id", "toxic", "words", "places", "counts"])
+
+    found = texts.mapInArrow(places, "doc_id long, toxic boolean, words long, places array<int>, counts array<long>").collect() if names else []
+    return weighted(names, [tuple(r)[1:] for r in sorted(found)])
 
 
 def grade(docs: DataFrame, model: SeverityModel, reject_from: float = 0.3) -> DataFrame:
