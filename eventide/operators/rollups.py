@@ -18,7 +18,7 @@ FIGURES = ["n_rows", "n_valid", "least", "greatest", "total", "n_slices"]
 
 def hourly_store(spark: SparkSession, folder: str) -> KeyedTableStore:
     """The store of hourly figures, one row per ``id``, a struct of key and hour; an hour's rows share a bucket."""
-    return KeyedTableStore(spark, folder, "id", "last_slice", FIGURES, bucket_by="id.hour")
+    return KeyedTableStore(spark, folder, "id", "last_slice", FIGURES, bucket_by="id.hour", place=F.unix_seconds("id.hour"))
 
 
 def refresh_hours(store: KeyedTableStore, readings: DataFrame, key: str = "sensor_id", ts: str = "ts", value: str = "temp", part: str = "slice") -> None:
