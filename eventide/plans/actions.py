peak_concurrent_users: work out the sessions once

Symptom: The job shuffled far more than it read, as each step of the count over time worked out all users' sessions again.
Evidence: Over 180,000 actions, 58 MB were shuffled; the plan had 50 windows and 96 exchanges.
Fix: The starts and ends of sessions are written out once, and the hours without any are added from one row per hour.
Effect: at 1 GB of input CPU 1350 -> 799 s, shuffle 5.86 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.52 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6517 -> 2963 s, shuffle 33.12 -> 12.49 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 9.13 GB, longest task 19 -> 36 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 1302 -> 692 s, shuffle 5.38 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import utc_day_of_timestamp
 from eventide.operators import funnel, lookup, reminders, scan, windows
+from eventide.session import written
 from eventide.tables import read_table
 
 
@@ -117,16 +118,18 @@ def peak_concurrent_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour, the users active at its start, the most at any one moment, and the first moment with that many.
 
     Starts and ends of sessions count up and down along one line of time, which a scan adds up in blocks.
+    They are written out once, as the scan reads them several times.
     """
     sessions = user_sessions(spark, base_dir).select("session_start", "session_end")
     hour_us = 3_600_000_000
     changes = sessions.select(F.explode(F.array(
         F.struct(F.unix_micros("session_start").alias("at"), F.lit(1).alias("change")),
         F.struct(F.unix_micros("session_end").alias("at"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
-    span = changes.agg(F.floor(F.min("at") / hour_us).alias("first"), F.floor(F.max("at") / hour_us).alias("last")).where("first is not null")
-    hours = span.select(F.explode(F.sequence("first", "last")).alias("h")).select((F.col("h") * hour_us).alias("at"), F.lit(0).alias("change"))
-    moments = changes.unionByName(hours).groupBy("at").agg(F.sum("change").alias("change"))
-    active = scan.prefix_scan(moments, [], ["at"], [scan.running_sum("active", F.col("change"))])
+    moments = written(changes.groupBy("at").agg(F.sum("change").alias("change")), "moments")
+    begun = written(moments.groupBy(F.floor(F.col("at") / hour_us).alias("h")).agg(F.min("at").alias("at")), "first-moments")
+    hours = begun.select(F.explode(F.sequence(F.min("h"), F.max("h"))).alias("h")).select((F.col("h") * hour_us).alias("at"), F.lit(0).alias("change"))
+    quiet = hours.join(begun, "at", "left_anti")
+    active = scan.prefix_scan(moments.unionByName(quiet), [], ["at"], [scan.running_sum("active", F.col("change"))])
     start = F.floor(F.col("at") / hour_us) * hour_us
     peak = F.max(F.struct("active", (-F.col("at")).alias("earlier")))
     return active.groupBy(start.alias("hour")).agg(F.max(F.when(F.col("at") == start, F.col("active"))).alias("active_at_start"), peak.alias("peak")).select(
